@@ -1,0 +1,63 @@
+"""Frequent items with a deterministic error bound (Misra-Gries summaries).
+
+Every partition folds its rows, one Arrow batch at a time, into at most ``k``
+counters: when a batch pushes the summary past ``k`` items, the ``(k+1)``-th
+largest count is subtracted from all counters and non-positive ones are dropped.
+Such summaries are mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012):
+adding the partitions' counters per item gives, for every item, a count ``c``
+with ``n - E <= c <= n``, where ``E`` (the total subtracted, at most
+``N / (k + 1)`` for ``N`` rows) is known exactly. The shuffle carries at most
+``k`` rows per partition, whatever the input size, and a hot item costs no
+more than any other.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY = "item bigint, c bigint, cut bigint, n bigint"
+
+
+def _fold(k: int, column: str):
+    def summarise(batches):
+        counts = pd.Series(dtype="int64")
+        cut = 0
+        n = 0
+        for pdf in batches:
+            values = pdf[column].dropna()
+            n += len(values)
+            counts = counts.add(values.astype("int64").value_counts(), fill_value=0).astype("int64")
+            if len(counts) > k:
+                t = int(counts.nlargest(k + 1).iloc[-1])
+                counts = counts[counts > t] - t
+                cut += t
+        items = pd.DataFrame({"item": counts.index.astype("int64"), "c": counts.to_numpy(dtype="int64")})
+        items["cut"] = 0
+        items["n"] = 0
+        # One row per partition with no item carries its row count and its error budget.
+        yield pd.concat([items, pd.DataFrame({"item": [None], "c": [0], "cut": [cut], "n": [n]})],
+                        ignore_index=True).astype({"c": "int64", "cut": "int64", "n": "int64"})
+
+    return summarise
+
+
+def frequent_items(df: DataFrame, column: str, share: float, k: int = 2000) -> DataFrame:
+    """Items of the integer ``column`` making up at least ``share`` of its non-NULL values.
+
+    Returns ``(item, est)``. Guarantees, with ``N`` non-NULL values and
+    ``E <= N / (k + 1)``: every item with count ``n >= share * N`` is returned;
+    none with ``n < share * N - E`` is; and ``|est - n| <= E / 2``.
+    """
+    summary = df.select(column).mapInPandas(_fold(k, column), _SUMMARY)
+    merged = summary.groupBy("item").agg(
+        F.sum("c").alias("c"), F.sum("cut").alias("cut"), F.sum("n").alias("n")
+    )
+    totals = merged.where(F.col("item").isNull()).select(
+        F.struct(F.col("cut").alias("e"), F.col("n").alias("n")).alias("t")
+    ).scalar()
+    e, n = totals["e"], totals["n"]
+    return merged.where(
+        F.col("item").isNotNull() & (F.col("c") >= F.lit(share) * n - e)
+    ).select("item", (F.col("c") + e / 2).cast("double").alias("est"))

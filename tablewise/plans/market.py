@@ -43,6 +43,7 @@ from tablewise.operators.extremes import (
     label_global_extremes,
 )
 from tablewise.operators.ranking import first_row, latest_versions, top_k_with_ties
+from tablewise.operators.sketches import frequent_items
 from tablewise.sources.tables import read_table, read_tables
 from tablewise.workspace import new_run_dir
 
@@ -498,6 +499,14 @@ def top_products_by_lines(contain: DataFrame, k: int = 10) -> DataFrame:
     return top_k_with_ties(counts, "n_lines", k)
 
 
+def approx_top_products(contain: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Heavy hitters: products on at least ``share`` of all order lines (NULL pid
+    excluded), with line counts within ``N / (2 (k + 1))`` of the truth. With the
+    default ``k`` no product below 0.9 % of lines is returned."""
+    return frequent_items(contain, "pid", share, k).select(
+        F.col("item").alias("pid"), F.col("est").alias("est_lines"))
+
+
 # --- default parameters ---------------------------------------------------------------
 
 
@@ -648,6 +657,10 @@ def market_top_products_by_lines(spark: SparkSession, root: str, k: int = 10) ->
     return top_products_by_lines(read_table(spark, root, "contain"), k)
 
 
+def market_approx_top_products(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    return approx_top_products(read_table(spark, root, "contain"), share)
+
+
 def market_out_of_stock_current(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root, "sell", "merchants", "products")
     return out_of_stock_current(t["sell"], t["merchants"], t["products"])

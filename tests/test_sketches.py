@@ -1,0 +1,53 @@
+from __future__ import annotations
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from tablewise.operators.sketches import frequent_items
+from tablewise.plans import market
+
+
+def _exact(df, col):
+    return {r[0]: r[1] for r in df.where(F.col(col).isNotNull()).groupBy(col).count().collect()}
+
+
+def _check(got, exact, share, slack):
+    n_total = sum(exact.values())
+    for item, n in exact.items():
+        if n >= share * n_total:
+            assert item in got, (item, n)
+    for item, est in got.items():
+        assert exact[item] >= share * n_total - slack * n_total
+        assert abs(est - exact[item]) <= slack / 2 * n_total + 1e-9
+
+
+def test_top_products_meet_bounds(spark, sf_mid):
+    contain = spark.read.parquet(f"{sf_mid}/contain.parquet")
+    got = {r.pid: r.est_lines for r in market.approx_top_products(contain).collect()}
+    _check(got, _exact(contain, "pid"), 0.01, 0.001)
+    assert got, "the best-selling product must be found"
+
+
+@pytest.mark.parametrize("k", [5, 40])
+def test_small_summaries_keep_their_bound(spark, k):
+    rng = random.Random(7)
+    # Skewed made-up values: item 0 is hot, the rest a long tail; NULLs sprinkled in.
+    values = [0] * 3000 + [rng.randrange(1, 400) for _ in range(7000)] + [None] * 50
+    rng.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "x bigint").repartition(6)
+    got = {r.item: r.est for r in frequent_items(df, "x", 0.05, k).collect()}
+    _check(got, _exact(df, "x"), 0.05, 1 / (k + 1))
+    assert 0 in got
+
+
+def test_approx_buyers_within_two_percent(spark, sf_mid):
+    t = {n: spark.read.parquet(f"{sf_mid}/{n}.parquet")
+         for n in ("products", "contain", "shop_orders", "place", "buyers")}
+    args = (t["products"], t["contain"], t["shop_orders"], t["place"], t["buyers"])
+    est = {r.product: r.est_buyers for r in market.approx_buyers_per_product(*args).collect()}
+    exact = {r.product: r.n_buyers for r in market.product_buyer_counts(*args).collect()}
+    assert est.keys() == exact.keys()
+    for name, n in exact.items():
+        assert abs(est[name] - n) <= 0.02 * n, (name, est[name], n)
