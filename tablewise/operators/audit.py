@@ -30,6 +30,7 @@ FOREIGN_KEY = "foreign_key"
 DOMAIN = "domain"
 MIN = "min"
 MAX = "max"
+RANGE = "range"
 DATE = "date"
 
 
@@ -39,7 +40,8 @@ class Rule:
 
     ``kind`` is one of ``primary_key``, ``foreign_key`` (against
     ``parent.parent_column``), ``domain`` (``values``), ``min`` / ``max``
-    (inclusive ``bound``) or ``date`` (text in format ``fmt``)."""
+    (inclusive ``bound``), ``range`` (inclusive ``bound`` pair, SQL
+    ``BETWEEN``) or ``date`` (text in format ``fmt``)."""
 
     table: str
     column: str
@@ -57,7 +59,7 @@ class Rule:
 
     @property
     def row_local(self) -> bool:
-        return self.kind in (DOMAIN, MIN, MAX, DATE)
+        return self.kind in (DOMAIN, MIN, MAX, RANGE, DATE)
 
 
 def primary_key(table, column, name=None) -> Rule:
@@ -81,6 +83,10 @@ def at_most(table, column, bound, name=None) -> Rule:
     return Rule(table, column, MAX, bound=bound, name=name)
 
 
+def between(table, column, lo, hi, name=None) -> Rule:
+    return Rule(table, column, RANGE, bound=(lo, hi), name=name)
+
+
 def valid_date(table, column, fmt, name=None) -> Rule:
     return Rule(table, column, DATE, fmt=fmt, name=name)
 
@@ -94,6 +100,9 @@ def breaks(rule: Rule) -> Column:
         return c.isNotNull() & (c < F.lit(rule.bound))
     if rule.kind == MAX:
         return c.isNotNull() & (c > F.lit(rule.bound))
+    if rule.kind == RANGE:
+        lo, hi = rule.bound
+        return c.isNotNull() & ~c.between(F.lit(lo), F.lit(hi))
     if rule.kind == DATE:
         return is_invalid_date(c, rule.fmt)
     raise ValueError(f"{rule.kind} is not a row-local rule")
