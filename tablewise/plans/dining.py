@@ -27,7 +27,7 @@ from tablewise.operators.extremes import (
     label_global_extremes,
 )
 from tablewise.sources.tables import read_table, read_tables
-from tablewise.workspace import new_run_dir
+from tablewise.workspace import new_run_dir, run_concurrently
 
 
 def restaurant_stats(restaurants: DataFrame, serves: DataFrame, foods: DataFrame) -> DataFrame:
@@ -229,18 +229,22 @@ def dining_script_run(spark: SparkSession, root: str, out_dir: str | None = None
     and writes the mean price, maximum price, type count and chef mean tables
     from that written table, and returns the restaurants tied for the highest
     mean. Writing the statistics cuts the lineage, so each answer reads a small
-    table instead of re-joining the sales.
+    table instead of re-joining the sales; the answers are written as
+    concurrent Spark jobs.
     """
     out_dir = out_dir or new_run_dir(spark, "dining_script_run")
     stats_path = f"{out_dir}/restaurant_stats"
     _stats(spark, root).write.parquet(stats_path)
     stats = spark.read.parquet(stats_path)
     t = read_tables(spark, root, ("chefs", "works"))
-    avg_price(stats).write.parquet(f"{out_dir}/avg_price")
-    max_price(stats).write.parquet(f"{out_dir}/max_price")
-    type_count(stats).write.parquet(f"{out_dir}/type_count")
-    chef_avg_price(chef_stats(t["chefs"], t["works"], stats)).write.parquet(f"{out_dir}/chef_avg_price")
-    priciest_restaurants(stats).write.parquet(f"{out_dir}/priciest_restaurants")
+    answers = {
+        "avg_price": avg_price(stats),
+        "max_price": max_price(stats),
+        "type_count": type_count(stats),
+        "chef_avg_price": chef_avg_price(chef_stats(t["chefs"], t["works"], stats)),
+        "priciest_restaurants": priciest_restaurants(stats),
+    }
+    run_concurrently([(lambda n=n, df=df: df.write.parquet(f"{out_dir}/{n}")) for n, df in answers.items()])
     return spark.read.parquet(f"{out_dir}/priciest_restaurants")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.numbers import as_double, exact_mean
 from tablewise.operators import audit as au
 from tablewise.operators.extremes import keep_all_ge, keep_all_le
+from tablewise.workspace import run_concurrently
 
 # Allowed values, as the film script declares them.
 CATEGORY_NAMES = ("Action", "Animation", "Children", "Classics", "Comedy", "Documentary", "Drama",
@@ -153,7 +154,7 @@ def rented_x_not_y(customer, rental, inventory, film, film_category, category,
         .agg(F.max("x").alias("x"), F.max("y").alias("y"))
         .where(F.col("x") & ~F.col("y"))
     )
-    return _names(customer).join(per_customer.select("customer_id"), "customer_id").distinct()
+    return _names(customer).join(per_customer.select("customer_id"), "customer_id")
 
 
 def top_actors_by_language(film, language, film_actor, actor, language_name: str = "English") -> DataFrame:
@@ -222,8 +223,8 @@ def run_film_script(spark: SparkSession, t, out_dir: str, include: str = "Action
     """The whole film script over tables ``t``: write the forty-two-rule report,
     answer and write the six questions as the script wrote them, and return one
     row per question with its number of rows."""
-    constraint_audit(t).write.parquet(f"{out_dir}/rule_report")
     answers = {
+        "rule_report": constraint_audit(t),
         "film_category_avg_length": category_avg_length(t["category"], t["film_category"], t["film"]),
         "film_category_length_extremes": category_length_extremes(
             t["category"], t["film_category"], t["film"]),
@@ -235,11 +236,13 @@ def run_film_script(spark: SparkSession, t, out_dir: str, include: str = "Action
             t["store"], t["staff"], t["inventory"], t["film"], first_name, days),
         "film_largest_cast": largest_cast(t["film"], t["film_actor"], t["actor"]),
     }
+    run_concurrently([(lambda n=n, df=df: df.write.parquet(f"{out_dir}/answers/{n}"))
+                      for n, df in answers.items()])
     counts = None
-    for name, df in answers.items():
-        path = f"{out_dir}/answers/{name}"
-        df.write.parquet(path)
-        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+    for name in answers:
+        if name == "rule_report":
+            continue
+        c = spark.read.parquet(f"{out_dir}/answers/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("query_name"), "n_rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts

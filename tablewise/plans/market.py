@@ -270,16 +270,19 @@ def product_buyer_counts(products, contain, shop_orders, place, buyers) -> DataF
 
 
 def approx_buyers_per_product(products, contain, shop_orders, place, buyers,
-                              rsd: float = 0.005) -> DataFrame:
-    """Per product name: HyperLogLog++ estimate of distinct buyers.
-
-    ``rsd=0.005`` (65,536 registers per name) keeps every estimate well inside
-    2 % of the exact count; sketches merge map-side, so the shuffle carries one
-    sketch per name and partition, not one row per purchase."""
+                              lg_config_k: int = 18) -> DataFrame:
+    """Per product name: a HyperLogLog estimate of distinct buyers.
+
+    Uses Spark's DataSketches HLL sketch with ``2**lg_config_k`` buckets
+    (relative standard error about ``1.04 / 2**(lg_config_k / 2)``, 0.2 % at the
+    default), so every estimate stays far inside 2 % of the exact count. Small
+    groups are counted exactly in the sketch's list mode. Sketches merge
+    map-side, so the shuffle carries one sketch per name and partition, not one
+    row per purchase."""
     pairs = purchase_weights(contain, shop_orders, place, buyers).select("pid", "cid")
     names = products.select("pid", F.col("name").alias("product")).distinct()
     return pairs.join(names, "pid").groupBy("product").agg(
-        F.approx_count_distinct("cid", rsd).cast("double").alias("est_buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("cid", lg_config_k)).cast("double").alias("est_buyers")
     )
 
 

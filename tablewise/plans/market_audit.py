@@ -17,7 +17,7 @@ from tablewise.functions.dates import order_date
 from tablewise.operators import audit as au
 from tablewise.sources.schemas import MARKET_TABLES, ORDER_DATE_FORMAT, SALE_DATE_FORMAT
 from tablewise.sources.tables import read_tables
-from tablewise.workspace import new_run_dir
+from tablewise.workspace import new_run_dir, run_concurrently
 
 # Allowed values, as the market script declares them.
 PRODUCT_NAMES = ("Desktop", "Ethernet Adapter", "Hard Drive", "Laptop", "Monitor",
@@ -121,6 +121,38 @@ def date_text_audit(place: DataFrame, serves: DataFrame) -> DataFrame:
     )
 
 
+def _validate_table(spark: SparkSession, name: str, df: DataFrame, rs, tables, out_dir: str) -> DataFrame:
+    """Flag, quarantine and clean one table; return its one-row-per-rule counts."""
+    cols = df.columns
+    path = f"{out_dir}/flagged/{name}"
+    au.flag_rows(df, rs, tables).write.parquet(path)
+    flagged = spark.read.parquet(path)
+    flags = [au.flag_column(r) for r in rs]
+    counts = None
+    if rs:
+        q = None
+        for r, f in zip(rs, flags):
+            part = flagged.where(F.col(f)).select(
+                F.lit(name).alias("table_name"), F.lit(r.column).alias("column_name"),
+                F.lit(r.kind).alias("rule"), *cols)
+            q = part if q is None else q.unionByName(part)
+        q.write.parquet(f"{out_dir}/quarantine/{name}")
+        counts = flagged.agg(*[F.count_if(F.col(f)).alias(f) for f in flags]).select(
+            F.explode(F.array(*[
+                F.struct(F.lit(name).alias("table_name"), F.lit(r.column).alias("column_name"),
+                         F.lit(r.kind).alias("rule"), F.col(f).cast("bigint").alias("violations"))
+                for r, f in zip(rs, flags)
+            ])).alias("s")).select("s.*")
+        ok = ~F.greatest(*[F.col(f) for f in flags]) if len(flags) > 1 else ~F.col(flags[0])
+        clean = flagged.where(ok).select(*cols)
+    else:
+        clean = flagged.select(*cols)
+    if name == "place":
+        clean = clean.withColumn("order_date", order_date("order_date"))
+    clean.write.parquet(f"{out_dir}/clean/{name}")
+    return counts
+
+
 def load_validate(spark: SparkSession, tables, out_dir: str, rules=MARKET_RULES) -> DataFrame:
     """Validate the raw tables against ``rules`` and write, under ``out_dir``:
 
@@ -132,40 +164,16 @@ def load_validate(spark: SparkSession, tables, out_dir: str, rules=MARKET_RULES)
     * ``clean/<table>`` -- rows that break no rule, with ``place.order_date``
       stored as a date.
 
-    Returns the written report.
+    Tables are validated as concurrent Spark jobs. Returns the written report.
     """
     by_table: dict[str, list[au.Rule]] = {}
     for r in rules:
         by_table.setdefault(r.table, []).append(r)
-    counts = []
-    for name, df in tables.items():
-        rs = by_table.get(name, [])
-        cols = df.columns
-        path = f"{out_dir}/flagged/{name}"
-        au.flag_rows(df, rs, tables).write.parquet(path)
-        flagged = spark.read.parquet(path)
-        flags = [au.flag_column(r) for r in rs]
-        if rs:
-            q = None
-            for r, f in zip(rs, flags):
-                part = flagged.where(F.col(f)).select(
-                    F.lit(name).alias("table_name"), F.lit(r.column).alias("column_name"),
-                    F.lit(r.kind).alias("rule"), *cols)
-                q = part if q is None else q.unionByName(part)
-            q.write.parquet(f"{out_dir}/quarantine/{name}")
-            counts.append(flagged.agg(*[F.count_if(F.col(f)).alias(f) for f in flags]).select(
-                F.explode(F.array(*[
-                    F.struct(F.lit(name).alias("table_name"), F.lit(r.column).alias("column_name"),
-                             F.lit(r.kind).alias("rule"), F.col(f).cast("bigint").alias("violations"))
-                    for r, f in zip(rs, flags)
-                ])).alias("s")).select("s.*"))
-            ok = ~F.greatest(*[F.col(f) for f in flags]) if len(flags) > 1 else ~F.col(flags[0])
-            clean = flagged.where(ok).select(*cols)
-        else:
-            clean = flagged.select(*cols)
-        if name == "place":
-            clean = clean.withColumn("order_date", order_date("order_date"))
-        clean.write.parquet(f"{out_dir}/clean/{name}")
+    counts = run_concurrently([
+        (lambda name=name, df=df: _validate_table(spark, name, df, by_table.get(name, []), tables, out_dir))
+        for name, df in tables.items()
+    ])
+    counts = [c for c in counts if c is not None]
     report = counts[0]
     for c in counts[1:]:
         report = report.unionByName(c)

@@ -18,7 +18,7 @@ from tablewise.plans import market as mk
 from tablewise.plans.market_audit import load_validate
 from tablewise.sources.schemas import MARKET_TABLES
 from tablewise.sources.tables import read_tables
-from tablewise.workspace import new_run_dir
+from tablewise.workspace import new_run_dir, run_concurrently
 
 
 def run_market_script(spark: SparkSession, t: dict[str, DataFrame], out_dir: str,
@@ -26,38 +26,49 @@ def run_market_script(spark: SparkSession, t: dict[str, DataFrame], out_dir: str
                       merchant=None, category: str = "Networking", factor=0.8,
                       customer=None) -> DataFrame:
     """Run the market script over tables ``t``, writing under ``out_dir``."""
-    load_validate(spark, t, f"{out_dir}/validation")
     merchant = merchant if merchant is not None else mk.first_merchant_name(t["merchants"])
     customer = customer if customer is not None else mk.first_buyer_name(t["buyers"])
-
-    totals_path = f"{out_dir}/shared/merchant_year_totals"
-    mk.merchant_year_totals(t["merchants"], t["sell"], t["contain"], t["shop_orders"], t["place"]) \
-        .write.parquet(totals_path)
-    totals = spark.read.parquet(totals_path)
     spend = mk.merchant_customer_totals(t["merchants"], t["sell"], t["products"], t["contain"],
                                         t["shop_orders"], t["place"], t["buyers"])
     answers = {
-        "market_out_of_stock": mk.out_of_stock(t["merchants"], t["sell"], t["products"]),
-        "market_unlisted_products": mk.unlisted_products(t["products"], t["sell"]),
-        "market_purchase_count_except": mk.purchase_count_except(
+        "market_out_of_stock": lambda: mk.out_of_stock(t["merchants"], t["sell"], t["products"]),
+        "market_unlisted_products": lambda: mk.unlisted_products(t["products"], t["sell"]),
+        "market_purchase_count_except": lambda: mk.purchase_count_except(
             t["products"], t["contain"], t["shop_orders"], t["place"], t["buyers"], include, exclude),
-        "market_discounted_prices": mk.discounted_prices(
+        "market_discounted_prices": lambda: mk.discounted_prices(
             t["products"], t["sell"], t["merchants"], merchant, category, factor),
-        "market_customer_purchases": mk.customer_purchases(
+        "market_customer_purchases": lambda: mk.customer_purchases(
             t["buyers"], t["place"], t["shop_orders"], t["contain"], t["products"], t["sell"], customer),
-        "market_annual_value": mk.annual_value(totals).select(
+        "market_annual_value": lambda: mk.annual_value(_totals()).select(
             "merchant", "sales_year", as_double(F.col("mean")).alias("avg_value")),
-        "market_top_annual_value": mk.top_annual_value(totals),
-        "market_cheapest_shipping": mk.cheapest_shipping(t["shop_orders"]),
-        "market_top_product_sellers": mk.top_product_sellers(
+        "market_top_annual_value": lambda: mk.top_annual_value(_totals()),
+        "market_cheapest_shipping": lambda: mk.cheapest_shipping(t["shop_orders"]),
+        "market_top_product_sellers": lambda: mk.top_product_sellers(
             t["products"], t["contain"], t["shop_orders"], t["sell"], t["merchants"]),
-        "market_spend_extremes": mk.spend_extremes(spend),
+        "market_spend_extremes": lambda: mk.spend_extremes(spend),
     }
+    totals_path = f"{out_dir}/shared/merchant_year_totals"
+
+    def _totals() -> DataFrame:
+        return spark.read.parquet(totals_path)
+
+    def write(name: str) -> None:
+        answers[name]().write.parquet(f"{out_dir}/answers/{name}")
+
+    def year_answers() -> None:
+        mk.merchant_year_totals(t["merchants"], t["sell"], t["contain"], t["shop_orders"], t["place"]) \
+            .write.parquet(totals_path)
+        write("market_annual_value")
+        write("market_top_annual_value")
+
+    shared = {"market_annual_value", "market_top_annual_value"}
+    run_concurrently(
+        [lambda: load_validate(spark, t, f"{out_dir}/validation"), year_answers]
+        + [(lambda n=n: write(n)) for n in answers if n not in shared]
+    )
     counts = None
-    for name, df in answers.items():
-        path = f"{out_dir}/answers/{name}"
-        df.write.parquet(path)
-        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+    for name in answers:
+        c = spark.read.parquet(f"{out_dir}/answers/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("query_name"), "n_rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts

@@ -28,3 +28,19 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unused folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/tablewise/{job}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(actions, max_parallel: int = 4) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    Each action is submitted from its own thread, so the scheduler can fill idle
+    executor slots of one job with tasks of another; results come back in order
+    and the first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1 or max_parallel <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
