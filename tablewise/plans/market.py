@@ -54,28 +54,54 @@ def _count(name: str = "c") -> Column:
     return F.count(F.lit(1)).alias(name)
 
 
-def order_placements(shop_orders: DataFrame, place: DataFrame, by: str) -> DataFrame:
-    """Per ``oid`` and ``by`` (``'sales_year'`` or ``'cid'``): ``w``, the number of
-    joined ``shop_orders x place`` row pairs. A repeated order id or placement
-    multiplies, as in the inner join."""
-    orders = shop_orders.groupBy("oid").agg(_count("c_o"))
+def order_lines(contain: DataFrame) -> DataFrame:
+    """Per ``(oid, pid)`` of a known product: ``c_l``, its number of order lines.
+
+    ``contain`` is hash-partitioned by ``oid`` once; that partitioning already
+    groups every ``(oid, pid)`` together and is exactly what the joins on
+    ``oid`` need, so the largest table crosses the network a single time.
+    Partitioning by order (not product) also keeps the best-selling product
+    spread over all tasks."""
+    return (
+        contain.where(F.col("pid").isNotNull())
+        .repartition("oid")
+        .groupBy("oid", "pid")
+        .agg(_count("c_l"))
+    )
+
+
+def order_rows(shop_orders: DataFrame) -> DataFrame:
+    """Per ``oid``: ``c_o``, how many ``shop_orders`` rows carry it."""
+    return shop_orders.groupBy("oid").agg(_count("c_o"))
+
+
+def order_placements(shop_orders: DataFrame, place: DataFrame, by: str | None) -> DataFrame:
+    """Per ``oid`` (and ``by``: ``'sales_year'``, ``'cid'`` or None): ``w``, the
+    number of joined ``shop_orders x place`` row pairs. A repeated order id or
+    placement multiplies, as in the inner join. Placements are partitioned by
+    ``oid`` to line up with :func:`order_lines`."""
     if by == "sales_year":
         placed = place.select("oid", F.year(order_date("order_date")).alias("sales_year"))
-    else:
+    elif by == "cid":
         placed = place.select("oid", "cid").where(F.col("cid").isNotNull())
-    placed = placed.groupBy("oid", by).agg(_count("c_p"))
-    return orders.join(placed, "oid").select(
-        "oid", by, (F.col("c_o") * F.col("c_p")).alias("w")
+    else:
+        placed = place.select("oid")
+    keys = ["oid"] + ([by] if by else [])
+    placed = placed.repartition("oid").groupBy(*keys).agg(_count("c_p"))
+    return order_rows(shop_orders).join(placed, "oid").select(
+        *keys, (F.col("c_o") * F.col("c_p")).alias("w")
     )
 
 
-def line_weights(contain: DataFrame, shop_orders: DataFrame, place: DataFrame, by: str) -> DataFrame:
-    """Per ``(pid, by)``: ``n``, the number of joined ``contain x shop_orders x place``
-    rows. Lines with a NULL ``pid`` can never join a listing and are dropped."""
-    lines = contain.where(F.col("pid").isNotNull()).groupBy("oid", "pid").agg(_count("c_l"))
+def line_weights(contain: DataFrame, shop_orders: DataFrame, place: DataFrame, by: str | None) -> DataFrame:
+    """Per ``(pid, by)`` (or per ``pid`` when ``by`` is None): ``n``, the number
+    of joined ``contain x shop_orders x place`` rows. Lines with a NULL ``pid``
+    can never join a listing and are dropped."""
+    keys = ["pid"] + ([by] if by else [])
     return (
-        lines.join(order_placements(shop_orders, place, by), "oid")
-        .groupBy("pid", by)
+        order_lines(contain)
+        .join(order_placements(shop_orders, place, by), "oid")
+        .groupBy(*keys)
         .agg(F.sum(F.col("c_l") * F.col("w")).alias("n"))
     )
 
@@ -388,7 +414,7 @@ def top_annual_revenue(totals: DataFrame) -> DataFrame:
 def best_category(merchants, sell, products, contain, shop_orders, place) -> DataFrame:
     """Per merchant name, every category whose attributed revenue equals the
     merchant's largest non-NULL revenue; NULL category is a group."""
-    w = _lines_per_pid(contain, shop_orders, place)
+    w = line_weights(contain, shop_orders, place, None)
     cats = product_copies(products, "category")
     rev = (
         listings(sell, merchants)
@@ -401,17 +427,6 @@ def best_category(merchants, sell, products, contain, shop_orders, place) -> Dat
                                nulls=IGNORE_NULLS).select("merchant", "category", "revenue")
 
 
-def _lines_per_pid(contain, shop_orders, place) -> DataFrame:
-    """Per pid: joined ``contain x shop_orders x place`` rows (any placement)."""
-    orders = shop_orders.groupBy("oid").agg(_count("c_o"))
-    placed = place.groupBy("oid").agg(_count("c_p"))
-    per_order = orders.join(placed, "oid").select("oid", (F.col("c_o") * F.col("c_p")).alias("w"))
-    lines = contain.where(F.col("pid").isNotNull()).groupBy("oid", "pid").agg(_count("c_l"))
-    return lines.join(per_order, "oid").groupBy("pid").agg(
-        F.sum(F.col("c_l") * F.col("w")).alias("n")
-    )
-
-
 def sales_fact(merchants, sell, contain, shop_orders, place) -> DataFrame:
     """Every joined sales row (no distinct): an order line once per listing of its
     product and per placement of its order."""
@@ -430,9 +445,7 @@ def sales_fact(merchants, sell, contain, shop_orders, place) -> DataFrame:
 def top_product_sellers(products, contain, shop_orders, sell, merchants) -> DataFrame:
     """As the script does it: products (pid, category) whose order-line count is
     ``>= ALL`` counts, then every listing of them with the merchant's name."""
-    orders = shop_orders.groupBy("oid").agg(_count("c_o"))
-    lines = contain.where(F.col("pid").isNotNull()).groupBy("oid", "pid").agg(_count("c_l"))
-    per_pid = lines.join(orders, "oid").groupBy("pid").agg(
+    per_pid = order_lines(contain).join(order_rows(shop_orders), "oid").groupBy("pid").agg(
         F.sum(F.col("c_l") * F.col("c_o")).alias("n")
     )
     counts = per_pid.join(product_copies(products, "category"), "pid").groupBy("pid", "category").agg(
