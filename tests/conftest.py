@@ -14,13 +14,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
+def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
 
 
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return _data_root()
+
+
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -41,17 +46,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf_small() -> str:
-    return os.path.join(data_root(), "sf0.001")
+    return os.path.join(_data_root(), "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sf_mid() -> str:
-    return os.path.join(data_root(), "sf0.01")
+    return os.path.join(_data_root(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    odd = os.path.join(data_root(), "odd")
+    odd = os.path.join(_data_root(), "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables beside TEST_DATA_DIR")
     return odd
