@@ -127,6 +127,29 @@ def chef_priciest(chef_totals: DataFrame) -> DataFrame:
     return kept.select("chefID", "chef_name", as_double(F.col("mean")).alias("avg_price"))
 
 
+def chef_reach(chefs: DataFrame, works: DataFrame, restaurants: DataFrame, serves: DataFrame,
+               foods: DataFrame) -> DataFrame:
+    """Per chef with at least one joined sale where they work: the number of
+    different restaurants and different dishes behind their figures, and the
+    joined sale rows (a repeated ``works`` row counts its sales twice, as in the
+    chef's mean price). Sales are first counted per (restaurant, dish), so the
+    join to ``works`` sees one row per dish sold at each restaurant."""
+    dishes = (
+        serves.groupBy("restID", "foodID").agg(F.count(F.lit(1)).alias("n"))
+        .join(foods.select("foodID"), "foodID")
+        .join(restaurants.select("restID"), "restID")
+    )
+    return (
+        works.select("chefID", "restID")
+        .join(dishes, "restID")
+        .groupBy("chefID")
+        .agg(F.count_distinct("restID").alias("n_restaurants"), F.count_distinct("foodID").alias("n_dishes"),
+             F.sum("n").alias("n_sales"))
+        .join(chefs.select("chefID", F.col("name").alias("chef_name")), "chefID")
+        .select("chefID", "chef_name", "n_restaurants", "n_dishes", "n_sales")
+    )
+
+
 def approx_median_price(serves: DataFrame, foods: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median menu price over each restaurant's sales (repeats count).
 
@@ -201,6 +224,11 @@ def dining_chef_priciest(spark: SparkSession, root: str) -> DataFrame:
     return chef_priciest(_chef_totals(spark, root))
 
 
+def dining_chef_reach(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, ("chefs", "works", "restaurants", "serves", "foods"))
+    return chef_reach(t["chefs"], t["works"], t["restaurants"], t["serves"], t["foods"])
+
+
 def dining_approx_median_price(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, ("serves", "foods"))
     return approx_median_price(t["serves"], t["foods"])
@@ -322,6 +350,13 @@ group by c.chefID, c.name
 having avg(f.price) >= all (select avg(f.price) {_CHEF_ROWS} group by c.chefID, c.name)
 """
 
+CHEF_REACH_SQL = f"""
+select c.chefID, c.name as chef_name, count(distinct r.restID) as n_restaurants,
+       count(distinct f.foodID) as n_dishes, count(*) as n_sales
+{_CHEF_ROWS}
+group by c.chefID, c.name
+"""
+
 LOAD_TYPED_SQL = """
 select restID, foodID, try_strptime(date_sold, '%m/%d/%Y')::date as date_sold, logged_at
 from serves

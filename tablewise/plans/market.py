@@ -205,6 +205,23 @@ def merge_listings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_listings(both)
 
 
+def listing_history(sell: DataFrame) -> DataFrame:
+    """Per (mid, pid) listing in the feed: how often it was sent (``n_rows``), how
+    many different update times and non-NULL prices it had, when it was first
+    and last updated, and its current price and stock (the version
+    :func:`current_listings` keeps). One hash aggregate, partial per partition."""
+    cur = F.max(F.struct("updated_at", "price", "quantity_available")).alias("__cur")
+    return (
+        sell.groupBy("mid", "pid")
+        .agg(_count("n_rows"), F.count_distinct("updated_at").alias("n_versions"),
+             F.count_distinct("price").alias("n_prices"), F.min("updated_at").alias("first_updated"),
+             F.max("updated_at").alias("last_updated"), cur)
+        .select("mid", "pid", "n_rows", "n_versions", "n_prices", "first_updated", "last_updated",
+                F.col("__cur.price").alias("current_price"),
+                F.col("__cur.quantity_available").alias("current_stock"))
+    )
+
+
 def out_of_stock_current(sell, merchants, products) -> DataFrame:
     """Listings whose current version has no stock, with merchant and product names."""
     cur = current_listings(sell).where(F.col("quantity_available") == 0)
@@ -677,6 +694,10 @@ def market_approx_top_products(spark: SparkSession, root: str, share: float = 0.
     return approx_top_products(read_table(spark, root, "contain"), share)
 
 
+def sell_listing_history(spark: SparkSession, root: str) -> DataFrame:
+    return listing_history(read_table(spark, root, "sell"))
+
+
 def market_out_of_stock_current(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root, "sell", "merchants", "products")
     return out_of_stock_current(t["sell"], t["merchants"], t["products"])

@@ -16,7 +16,7 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 
 JOBS = [
     dining.dining_avg_price, dining.dining_priciest_restaurants, dining.dining_chef_priciest,
-    dining.dining_price_extremes, dining.dining_approx_median_price,
+    dining.dining_price_extremes, dining.dining_approx_median_price, dining.dining_chef_reach,
     market.market_out_of_stock, market.market_unlisted_products, market.market_purchase_count_except,
     market.market_bought_x_not_y, market.market_discounted_prices, market.market_customer_purchases,
     market.market_annual_value, market.market_top_annual_value, market.market_top_annual_revenue,
@@ -26,6 +26,7 @@ JOBS = [
     market.market_multi_buyer_orders, market.market_product_buyer_counts,
     market.market_approx_buyers_per_product, market.market_top_products_by_lines,
     market.market_approx_top_products, market.market_out_of_stock_current, market.place_late_arrivals,
+    market.sell_listing_history,
     market_audit.market_primary_key_audit, market_audit.market_foreign_key_audit,
     market_audit.market_domain_audit, market_audit.market_range_audit, market_audit.market_date_text_audit,
 ]
