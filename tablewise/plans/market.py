@@ -45,6 +45,7 @@ from tablewise.operators.extremes import (
 from tablewise.operators.ranking import first_row, latest_versions, top_k_with_ties
 from tablewise.operators.sketches import frequent_items
 from tablewise.sources.tables import read_table, read_tables
+from tablewise.sources.versions import read_latest, write_next_version
 from tablewise.workspace import new_run_dir
 
 # --- shared building blocks ---------------------------------------------------
@@ -721,31 +722,35 @@ def market_sales_fact_build(spark: SparkSession, root: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/sales").select(*cols)
 
 
-def write_version(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of the table at ``table_dir``; earlier
-    versions stay readable."""
-    path = f"{table_dir}/v{version:06d}"
-    df.write.parquet(path)
-    return path
+def upsert_listings(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
+    """Merge a feed batch into the current-listings table at ``table_dir`` and
+    write the result as its next version; returns that version's path.
+
+    Reading the latest committed version and keeping the greatest version per
+    key makes the upsert idempotent and order-free: applying a batch twice, or
+    batches in any order, gives the same table."""
+    return write_next_version(spark, merge_listings(read_latest(spark, table_dir), batch), table_dir)
 
 
 def market_discount_apply(spark: SparkSession, root: str, merchant: str | None = None,
                           category: str = "Networking", factor=0.8,
                           out_dir: str | None = None) -> DataFrame:
-    """Write the discounted listing table as a new version and return it.
-    ``merchant`` defaults to the name of the lowest-numbered merchant."""
+    """Write the discounted listing table as the next version of ``out_dir/sell``
+    (starting from the raw feed when it has none) and return it. ``merchant``
+    defaults to the name of the lowest-numbered merchant."""
     out_dir = out_dir or new_run_dir(spark, "market_discount_apply")
     t = _t(spark, root, "sell", "merchants", "products")
     m = merchant if merchant is not None else first_merchant_name(t["merchants"])
-    path = write_version(apply_discount(t["sell"], t["merchants"], t["products"], m, category, factor),
-                         f"{out_dir}/sell", 1)
+    table_dir = f"{out_dir}/sell"
+    current = read_latest(spark, table_dir) or t["sell"]
+    path = write_next_version(spark, apply_discount(current, t["merchants"], t["products"], m, category,
+                                                    factor), table_dir)
     return spark.read.parquet(path)
 
 
 def sell_current_listing_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the whole listing feed into an empty current-listings table,
-    write it as the table's first version and return it."""
+    """Upsert the whole listing feed into the current-listings table under
+    ``out_dir`` (empty for a fresh run) and return the new version."""
     out_dir = out_dir or new_run_dir(spark, "sell_current_listing_merge")
-    path = write_version(merge_listings(None, read_table(spark, root, "sell")),
-                         f"{out_dir}/current_listings", 1)
+    path = upsert_listings(spark, f"{out_dir}/current_listings", read_table(spark, root, "sell"))
     return spark.read.parquet(path)
