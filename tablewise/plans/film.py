@@ -6,7 +6,7 @@ Tables (fifteen): ``actor -< film_actor >- film -< film_category >- category``,
 ``{customer, staff} -< {rental, payment}``. The functions take the tables as
 DataFrames, so any source can stand behind them.
 
-Two questions exist twice: once as the original script wrote them (joining
+Two questions exist twice: once as the film script's SQL computes them (joining
 ``rental_id`` to ``inventory_id`` and ``film_id`` to ``category_id``, and
 counting inventory copies by allowed rental period) and once as their own
 question asks (renting through the inventory and film categories, and counting
