@@ -124,8 +124,14 @@ def buyer_ids(buyers: DataFrame) -> DataFrame:
     return buyers.groupBy("cid").agg(_count("b"))
 
 
-def purchase_weights(contain, shop_orders, place, buyers) -> DataFrame:
-    """Per ``(pid, cid)`` of a known buyer: ``n`` joined purchase rows."""
+def purchase_weights(contain, shop_orders, place, buyers, pids: DataFrame | None = None) -> DataFrame:
+    """Per ``(pid, cid)`` of a known buyer: ``n`` joined purchase rows.
+
+    ``pids`` (a DataFrame with a ``pid`` column) restricts the order lines
+    before anything is shuffled; a question about a few products then moves
+    only their lines, and adaptive execution broadcasts the small id set."""
+    if pids is not None:
+        contain = contain.join(pids.select("pid").distinct(), "pid", "left_semi")
     w = line_weights(contain, shop_orders, place, "cid")
     return w.join(buyer_ids(buyers), "cid").select(
         "pid", "cid", (F.col("n") * F.col("b")).alias("n")
@@ -334,8 +340,9 @@ def purchase_count_except(products, contain, shop_orders, place, buyers,
                           include: str, exclude: str) -> DataFrame:
     """As the script does it: the (name, purchase count) row of ``include`` minus
     an identical row of ``exclude`` (a set difference of whole rows)."""
-    w = purchase_weights(contain, shop_orders, place, buyers)
-    names = product_copies(products.where(F.col("name").isin(include, exclude)), "name")
+    wanted = products.where(F.col("name").isin(include, exclude))
+    w = purchase_weights(contain, shop_orders, place, buyers, pids=wanted)
+    names = product_copies(wanted, "name")
     counts = (
         w.join(names, "pid")
         .groupBy(F.col("name").alias("product"))
@@ -355,7 +362,7 @@ def bought_x_not_y(products, contain, shop_orders, place, buyers,
         F.coalesce(F.col("description").contains(contains), F.lit(False)).alias("is_x"),
         (F.col("name") == exclude).alias("is_y"),
     ).where(F.col("is_x") | F.col("is_y"))
-    pairs = purchase_weights(contain, shop_orders, place, buyers).select("pid", "cid")
+    pairs = purchase_weights(contain, shop_orders, place, buyers, pids=flags).select("pid", "cid")
     per_buyer = pairs.join(flags, "pid").groupBy("cid").agg(
         F.max("is_x").alias("x"), F.max("is_y").alias("y")
     )
