@@ -509,6 +509,25 @@ def merchant_customer_totals(merchants, sell, products, contain, shop_orders, pl
     )
 
 
+def merchant_state_revenue(merchants, sell, contain, shop_orders, place, buyers) -> DataFrame:
+    """Per (merchant name, buyer state): attributed revenue (exact sum of listing
+    prices over the joined rows with a known buyer) and the joined rows. Kept
+    per merchant, because attributed totals must not be added across merchants."""
+    w = line_weights(contain, shop_orders, place, "cid")
+    per_state = (
+        w.join(buyers.select("cid", "state"), "cid")
+        .groupBy("pid", "state")
+        .agg(F.sum("n").alias("n"))
+    )
+    n = F.col("n")
+    return (
+        listings(sell, merchants)
+        .join(per_state, "pid")
+        .groupBy("merchant", "state")
+        .agg(F.sum(F.col("price") * n).cast("decimal(22,2)").alias("revenue"), F.sum(n).alias("n_lines"))
+    )
+
+
 def merchant_customer_spend(totals: DataFrame) -> DataFrame:
     return totals.select("merchant", "customer",
                          F.col("spent").cast("decimal(22,2)").alias("total_spent"),
@@ -661,6 +680,12 @@ def market_merchant_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     return merchant_customer_spend(_customer_totals(spark, root))
 
 
+def market_merchant_state_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root, "merchants", "sell", "contain", "shop_orders", "place", "buyers")
+    return merchant_state_revenue(t["merchants"], t["sell"], t["contain"], t["shop_orders"], t["place"],
+                                  t["buyers"])
+
+
 def market_spend_extremes(spark: SparkSession, root: str) -> DataFrame:
     return spend_extremes(_customer_totals(spark, root))
 

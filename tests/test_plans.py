@@ -23,6 +23,7 @@ JOBS = [
     market.market_cheapest_shipping, market.market_shipping_method_extremes,
     market.market_top_product_sellers, market.market_best_category, market.market_spend_extremes,
     market.market_top_bottom_spenders, market.market_unsold_listings, market.market_orders_without_buyer,
+    market.market_merchant_state_revenue,
     market.market_multi_buyer_orders, market.market_product_buyer_counts,
     market.market_approx_buyers_per_product, market.market_top_products_by_lines,
     market.market_approx_top_products, market.market_out_of_stock_current, market.place_late_arrivals,
