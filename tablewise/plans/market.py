@@ -157,7 +157,7 @@ def unlisted_products(products: DataFrame, sell: DataFrame) -> DataFrame:
     as sets with NULLs equal (SQL ``EXCEPT``)."""
     pairs = products.select(F.col("name").alias("product"), "description")
     listed = (
-        products.join(sell.select("pid"), "pid", "left_semi")
+        products.join(sell.select("pid").distinct(), "pid", "left_semi")
         .select(F.col("name").alias("product"), "description")
     )
     return pairs.subtract(listed)
@@ -242,10 +242,12 @@ def out_of_stock_current(sell, merchants, products) -> DataFrame:
 
 def unsold_listings(sell: DataFrame, contain: DataFrame) -> DataFrame:
     """Distinct (mid, pid) listings whose product is on no order line, with the
-    number of their sell rows."""
+    number of their sell rows. The ordered product ids are made distinct before
+    the anti-join, so partial aggregation shrinks the largest table (and its
+    best-selling product) to one row per product and task before any shuffle."""
     return (
         sell.select("mid", "pid")
-        .join(contain.select("pid").where(F.col("pid").isNotNull()), "pid", "left_anti")
+        .join(contain.select("pid").where(F.col("pid").isNotNull()).distinct(), "pid", "left_anti")
         .groupBy("mid", "pid")
         .agg(_count("n_rows"))
     )
@@ -276,7 +278,7 @@ def shipping_method_extremes(shop_orders: DataFrame) -> DataFrame:
 
 def orders_without_buyer(shop_orders, place, contain) -> DataFrame:
     """Distinct order ids no placement names, with their number of order lines."""
-    unplaced = shop_orders.select("oid").distinct().join(place.select("oid"), "oid", "left_anti")
+    unplaced = shop_orders.select("oid").distinct().join(place.select("oid").distinct(), "oid", "left_anti")
     lines = contain.groupBy("oid").agg(_count("n_lines"))
     return unplaced.join(lines, "oid", "left").select(
         "oid", F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint").alias("n_lines")
