@@ -18,14 +18,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tablewise.functions.dates import sale_date
 from tablewise.functions.numbers import as_double, exact_mean
+from tablewise.operators import quarantine as qu
 from tablewise.operators.extremes import (
     IGNORE_NULLS,
     keep_all_ge,
     label_global_extremes,
 )
+from tablewise.sources.schemas import SERVES
 from tablewise.sources.tables import read_table, read_tables
 from tablewise.workspace import new_run_dir, run_concurrently
 
@@ -166,17 +169,14 @@ def approx_median_price(serves: DataFrame, foods: DataFrame, accuracy: int = 100
     )
 
 
-def split_sales_dates(serves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed sales, quarantine). Typed rows have ``date_sold`` as a date (NULL
-    stays NULL); rows whose non-NULL text is no real ``M/d/yyyy`` date go to the
-    quarantine with their raw text."""
-    parsed = serves.withColumn("__d", sale_date("date_sold"))
-    bad = F.col("date_sold").isNotNull() & F.col("__d").isNull()
-    typed = parsed.where(~bad).select("restID", "foodID", F.col("__d").alias("date_sold"), "logged_at")
-    quarantine = parsed.where(bad).select(
-        "restID", "foodID", "date_sold", "logged_at", F.lit("date_sold").alias("rule")
-    )
-    return typed, quarantine
+SALES_COLUMNS = ["restID", "foodID", "date_sold", "logged_at"]
+CHECKED_SALES = qu.marked_schema(SERVES, "date_sold", DateType())
+
+
+def mark_sales_dates(serves: DataFrame) -> DataFrame:
+    """Sales with ``date_sold`` parsed (NULL stays NULL) and marked typed, or set
+    aside with their raw text when it is no real ``M/d/yyyy`` date."""
+    return qu.mark(serves.select(*SALES_COLUMNS), "date_sold", sale_date("date_sold"))
 
 
 # --- jobs over a folder of tables -------------------------------------------
@@ -235,12 +235,20 @@ def dining_approx_median_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_typed_sales(spark: SparkSession, serves: DataFrame, out_dir: str) -> DataFrame:
-    """Write the typed sales table and the date quarantine under ``out_dir``;
-    return the written typed table."""
-    typed, quarantine = split_sales_dates(serves)
-    typed.write.parquet(f"{out_dir}/sales")
-    quarantine.write.parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/sales")
+    """Check every sale's date in one pass and write ``out_dir/sales``,
+    partitioned into typed rows and quarantined rows; return the typed rows."""
+    qu.write_marked(mark_sales_dates(serves), f"{out_dir}/sales")
+    return typed_sales(spark, out_dir)
+
+
+def typed_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed sales table written by :func:`load_typed_sales`."""
+    return qu.read_typed(spark, f"{out_dir}/sales", CHECKED_SALES, SALES_COLUMNS)
+
+
+def quarantined_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Sales set aside by :func:`load_typed_sales`, with their raw date text."""
+    return qu.read_quarantine(spark, f"{out_dir}/sales", CHECKED_SALES, "date_sold", SALES_COLUMNS)
 
 
 def dining_load_typed(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -1,22 +1,25 @@
 """Continuous typed ingest of the raw placement and sale feeds.
 
 Each feed is read as a stream of parquet files with its declared schema. Every
-micro-batch is split once into typed rows (date text parsed; NULL stays NULL)
-and quarantined rows (non-NULL text that is no real date, kept raw), and both
-are written through the exactly-once batch sink of
-:mod:`tablewise.streaming.sinks`. The query checkpoint keeps progress, so a
-stopped job resumes where it stopped. Late rows are ordinary rows here: nothing
-is dropped for lateness.
+micro-batch is marked once: rows whose date text parses (or is NULL) are typed,
+and rows whose non-NULL text is no real date are set aside with the raw text.
+The batch is written through the exactly-once batch sink of
+:mod:`tablewise.streaming.sinks` as one write, partitioned by outcome, so the
+feed is read once per batch. The query checkpoint keeps progress, so a stopped
+job resumes where it stopped. Late rows are ordinary rows here: nothing is
+dropped for lateness.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, IntegerType
 
 from tablewise.functions.dates import order_date, sale_date
+from tablewise.operators import quarantine as qu
+from tablewise.sources.schemas import SCHEMAS
 from tablewise.sources.tables import stream_table
-from tablewise.streaming.sinks import read_append_table, write_batch
+from tablewise.streaming.sinks import write_batch
 from tablewise.workspace import new_run_dir
 
 # Per feed: the date text column, its parser and the typed column order.
@@ -26,29 +29,24 @@ FEEDS = {
 }
 
 
-def split_dates(df: DataFrame, text: str, parse, columns) -> tuple[DataFrame, DataFrame]:
-    """(typed, quarantine) for one batch of a feed."""
-    parsed: Column = parse(text)
-    marked = df.withColumn("__d", parsed)
-    bad = F.col(text).isNotNull() & F.col("__d").isNull()
-    typed = marked.where(~bad).withColumn(text, F.col("__d")).select(*columns)
-    quarantine = marked.where(bad).select(*df.columns, F.lit(text).alias("rule"))
-    return typed, quarantine
+def _schema(feed: str):
+    text, _, _ = FEEDS[feed]
+    return qu.marked_schema(SCHEMAS[feed], text, DateType(), partitions=[("batch", IntegerType())])
 
 
 def start_ingest(spark: SparkSession, source_root: str, feed: str, out_dir: str,
                  trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Start ingesting ``feed`` ('place' or 'serves') from ``source_root`` into
-    ``out_dir/typed`` and ``out_dir/quarantine``; returns the streaming query.
+    ``out_dir/rows``; returns the streaming query. Read the result with
+    :func:`typed_rows` and :func:`quarantined_rows`.
 
     ``trigger`` defaults to ``{"availableNow": True}``: process everything that
     has arrived, then stop; run it again later to pick up new files."""
     text, parse, columns = FEEDS[feed]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        typed, quarantine = split_dates(batch, text, parse, columns)
-        write_batch(typed, f"{out_dir}/typed", batch_id)
-        write_batch(quarantine, f"{out_dir}/quarantine", batch_id)
+        marked = qu.mark(batch.select(*columns), text, parse(text))
+        write_batch(marked, f"{out_dir}/rows", batch_id, partition_by=["outcome"])
 
     stream = stream_table(spark, source_root, feed, max_files_per_trigger)
     return (
@@ -59,12 +57,23 @@ def start_ingest(spark: SparkSession, source_root: str, feed: str, out_dir: str,
     )
 
 
+def typed_rows(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
+    """The typed table written by :func:`start_ingest`."""
+    return qu.read_typed(spark, f"{out_dir}/rows", _schema(feed), FEEDS[feed][2])
+
+
+def quarantined_rows(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
+    """Rows :func:`start_ingest` set aside, with their raw date text."""
+    text, _, columns = FEEDS[feed]
+    return qu.read_quarantine(spark, f"{out_dir}/rows", _schema(feed), text, columns)
+
+
 def ingest(spark: SparkSession, source_root: str, feed: str, out_dir: str,
            max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest everything available now and return the typed table."""
     start_ingest(spark, source_root, feed, out_dir,
                  max_files_per_trigger=max_files_per_trigger).awaitTermination()
-    return read_append_table(spark, f"{out_dir}/typed").select(*FEEDS[feed][2])
+    return typed_rows(spark, out_dir, feed)
 
 
 def place_stream_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

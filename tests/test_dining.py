@@ -33,10 +33,11 @@ def test_load_typed_matches_reference(spark, sf_mid, tmp_out):
     out = dining.dining_load_typed(spark, sf_mid, out_dir=tmp_out)
     n = assert_same(out, duck(sf_mid), dining.LOAD_TYPED_SQL,
                     ["restID", "foodID", "date_sold", "logged_at"])
-    bad = spark.read.parquet(f"{tmp_out}/quarantine")
+    bad = dining.quarantined_sales(spark, tmp_out)
     total = spark.read.parquet(f"{sf_mid}/serves.parquet").count()
     assert n + bad.count() == total
     assert bad.where(F.col("date_sold").isNull()).count() == 0
+    assert bad.where(F.col("rule") != "date_sold").count() == 0
 
 
 def _small(spark):

@@ -8,7 +8,6 @@ import pytest
 
 from tablewise.plans import market_sql
 from tablewise.streaming import ingest, totals
-from tablewise.streaming.sinks import read_append_table
 from tests.compare import assert_same, duck
 
 
@@ -50,9 +49,9 @@ def test_ingest_survives_restarts_and_replays(spark, sf_small, tmp_out, feed, or
     _forget_last_commit(out)
     _deliver(files[2:])
     ingest.start_ingest(spark, f"{tmp_out}/src", feed, out, max_files_per_trigger=1).awaitTermination()
-    typed = read_append_table(spark, f"{out}/typed").select(*ingest.FEEDS[feed][2])
+    typed = ingest.typed_rows(spark, out, feed)
     n = assert_same(typed, duck(sf_small), sql)
-    bad = read_append_table(spark, f"{out}/quarantine")
+    bad = ingest.quarantined_rows(spark, out, feed)
     total = pq.read_metadata(f"{sf_small}/{feed}.parquet").num_rows
     assert n + bad.count() == total
 
