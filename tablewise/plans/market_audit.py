@@ -12,10 +12,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tablewise.functions.dates import order_date
 from tablewise.operators import audit as au
-from tablewise.sources.schemas import MARKET_TABLES, ORDER_DATE_FORMAT, SALE_DATE_FORMAT
+from tablewise.sources.schemas import MARKET_TABLES, ORDER_DATE_FORMAT, SALE_DATE_FORMAT, SCHEMAS
 from tablewise.sources.tables import read_tables
 from tablewise.workspace import new_run_dir, run_concurrently
 
@@ -121,62 +122,93 @@ def date_text_audit(place: DataFrame, serves: DataFrame) -> DataFrame:
     )
 
 
-def _validate_table(spark: SparkSession, name: str, df: DataFrame, rs, tables, out_dir: str) -> DataFrame:
-    """Flag, quarantine and clean one table; return its one-row-per-rule counts."""
+# Text columns the clean tables store typed, with their parser.
+TYPED_IN_CLEAN = {("place", "order_date"): order_date}
+
+
+def _checked_path(out_dir: str, table: str) -> str:
+    return f"{out_dir}/checked/{table}"
+
+
+def _validate_table(spark: SparkSession, name: str, df: DataFrame, rs, tables, out_dir: str) -> None:
+    """Flag one table's rows and write them once, partitioned by ``outcome``:
+    rows breaking no rule as ``clean``, and each broken (row, rule) pair as a
+    ``quarantine`` row. The flagging joins run once; nothing is read back."""
     cols = df.columns
-    path = f"{out_dir}/flagged/{name}"
-    au.flag_rows(df, rs, tables).write.parquet(path)
-    flagged = spark.read.parquet(path)
-    flags = [au.flag_column(r) for r in rs]
-    counts = None
-    if rs:
-        q = None
-        for r, f in zip(rs, flags):
-            part = flagged.where(F.col(f)).select(
-                F.lit(name).alias("table_name"), F.lit(r.column).alias("column_name"),
-                F.lit(r.kind).alias("rule"), *cols)
-            q = part if q is None else q.unionByName(part)
-        q.write.parquet(f"{out_dir}/quarantine/{name}")
-        counts = flagged.agg(*[F.count_if(F.col(f)).alias(f) for f in flags]).select(
-            F.explode(F.array(*[
-                F.struct(F.lit(name).alias("table_name"), F.lit(r.column).alias("column_name"),
-                         F.lit(r.kind).alias("rule"), F.col(f).cast("bigint").alias("violations"))
-                for r, f in zip(rs, flags)
-            ])).alias("s")).select("s.*")
-        ok = ~F.greatest(*[F.col(f) for f in flags]) if len(flags) > 1 else ~F.col(flags[0])
-        clean = flagged.where(ok).select(*cols)
-    else:
-        clean = flagged.select(*cols)
-    if name == "place":
-        clean = clean.withColumn("order_date", order_date("order_date"))
-    clean.write.parquet(f"{out_dir}/clean/{name}")
-    return counts
+    flagged = au.flag_rows(df, rs, tables)
+    broken = F.filter(
+        F.array(*[
+            F.when(F.col(au.flag_column(r)), F.struct(F.lit(r.column).alias("column_name"),
+                                                      F.lit(r.kind).alias("rule")))
+            for r in rs
+        ]) if rs else F.array().cast("array<struct<column_name:string,rule:string>>"),
+        lambda b: b.isNotNull(),
+    )
+    typed = [parse(F.col(c)).alias(f"{c}__typed") for (t, c), parse in TYPED_IN_CLEAN.items() if t == name]
+    b = F.col("b")
+    checked = flagged.select(*cols, *typed, F.explode_outer(broken).alias("b")).select(
+        *cols, *[f"{c}__typed" for (t, c) in TYPED_IN_CLEAN if t == name],
+        b["column_name"].alias("column_name"), b["rule"].alias("rule"),
+        F.when(b.isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    checked.write.partitionBy("outcome").parquet(_checked_path(out_dir, name))
+
+
+def _checked(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    schema = SCHEMAS[table]
+    fields = list(schema.fields)
+    fields += [StructField(f"{c}__typed", DateType(), True) for (t, c) in TYPED_IN_CLEAN if t == table]
+    fields += [StructField("column_name", StringType(), True), StructField("rule", StringType(), True),
+               StructField("outcome", StringType(), True)]
+    return spark.read.schema(StructType(fields)).parquet(_checked_path(out_dir, table))
+
+
+def clean_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Rows of ``table`` that break no rule, as written by :func:`load_validate`
+    (``place.order_date`` as a date)."""
+    typed = {c for (t, c) in TYPED_IN_CLEAN if t == table}
+    return _checked(spark, out_dir, table).where(F.col("outcome") == "clean").select(
+        *[F.col(f"{c}__typed").alias(c) if c in typed else F.col(c) for c in SCHEMAS[table].names])
+
+
+def quarantine_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Each (row, broken rule) pair of ``table``, with the row as loaded."""
+    return _checked(spark, out_dir, table).where(F.col("outcome") == "quarantine").select(
+        F.lit(table).alias("table_name"), "column_name", "rule", *SCHEMAS[table].names)
 
 
 def load_validate(spark: SparkSession, tables, out_dir: str, rules=MARKET_RULES) -> DataFrame:
     """Validate the raw tables against ``rules`` and write, under ``out_dir``:
 
-    * ``flagged/<table>`` -- each table with one flag column per rule, written
-      once so the report, quarantine and clean tables never recompute the joins;
-    * ``report`` -- one row per rule: table_name, column_name, rule, violations;
-    * ``quarantine/<table>`` -- each violating row with its table and rule
-      (a row breaking two rules appears twice);
-    * ``clean/<table>`` -- rows that break no rule, with ``place.order_date``
-      stored as a date.
+    * ``checked/<table>`` -- each table written once, partitioned by outcome:
+      ``clean`` rows break no rule (read them with :func:`clean_table`;
+      ``place.order_date`` is stored typed) and ``quarantine`` rows are each
+      violating row with its table and rule, a row breaking two rules appearing
+      twice (read them with :func:`quarantine_table`);
+    * ``report`` -- one row per rule: table_name, column_name, rule, violations,
+      counted from the quarantine partitions only.
 
-    Tables are validated as concurrent Spark jobs. Returns the written report.
+    Each table is scanned once, and the tables are validated as concurrent
+    Spark jobs. Returns the written report.
     """
     by_table: dict[str, list[au.Rule]] = {}
     for r in rules:
         by_table.setdefault(r.table, []).append(r)
-    counts = run_concurrently([
+    run_concurrently([
         (lambda name=name, df=df: _validate_table(spark, name, df, by_table.get(name, []), tables, out_dir))
         for name, df in tables.items()
     ])
-    counts = [c for c in counts if c is not None]
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
+    report = None
+    for name, rs in by_table.items():
+        if name not in tables:
+            continue
+        q = quarantine_table(spark, out_dir, name)
+        counts = q.agg(*[F.count_if((F.col("column_name") == r.column) & (F.col("rule") == r.kind)).alias(f"v{i}")
+                         for i, r in enumerate(rs)]).select(F.explode(F.array(*[
+                             F.struct(F.lit(name).alias("table_name"), F.lit(r.column).alias("column_name"),
+                                      F.lit(r.kind).alias("rule"), F.col(f"v{i}").cast("bigint").alias("violations"))
+                             for i, r in enumerate(rs)])).alias("s")).select("s.*")
+        report = counts if report is None else report.unionByName(counts)
     report.write.parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
 

@@ -34,8 +34,8 @@ def test_load_validate_report_quarantine_and_clean(spark, request, which, tmp_ou
     assert len(counts) == 20
     for table in ("products", "place", "sell"):
         raw = spark.read.parquet(f"{root}/{table}.parquet")
-        clean = spark.read.parquet(f"{tmp_out}/clean/{table}")
-        quarantine = spark.read.parquet(f"{tmp_out}/quarantine/{table}")
+        clean = ma.clean_table(spark, tmp_out, table)
+        quarantine = ma.quarantine_table(spark, tmp_out, table)
         per_rule = {(r.column_name, r.rule): r["count"] for r in
                     quarantine.groupBy("column_name", "rule").count().collect()}
         for (t, c, k), v in counts.items():
@@ -45,8 +45,9 @@ def test_load_validate_report_quarantine_and_clean(spark, request, which, tmp_ou
         table_counts = [v for (t, _, _), v in counts.items() if t == table]
         set_aside = raw.count() - clean.count()
         assert max(table_counts) <= set_aside <= sum(table_counts)
-    place = spark.read.parquet(f"{tmp_out}/clean/place")
+    place = ma.clean_table(spark, tmp_out, "place")
     assert dict(place.dtypes)["order_date"] == "date"
+    assert place.columns == ["cid", "oid", "order_date", "received_at"]
 
 
 def test_rules_on_edges(spark):
