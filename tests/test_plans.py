@@ -82,3 +82,39 @@ def test_streams_plan_stateful_aggregates(spark, sf_small):
 
 def test_film_rules_cover_every_table(spark):
     assert {r.table for r in film.FILM_RULES} == set(film.FILM_TABLES)
+
+
+@contextlib.contextmanager
+def session_conf(spark, conf: dict):
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def test_hot_product_join_is_split_by_adaptive_execution(spark, sf_mid):
+    """With thresholds shrunk so this small table counts as large, the join of
+    order lines to listings on the best-selling product is planned as a skew join."""
+    from tablewise.sources.tables import read_tables
+
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    t = read_tables(spark, sf_mid, ("merchants", "sell", "contain", "shop_orders", "place"))
+    with session_conf(spark, small):
+        df = market.sales_fact(t["merchants"], t["sell"], t["contain"], t["shop_orders"], t["place"])
+        df.collect()
+        assert "SortMergeJoin(skew=true) [pid" in plan_of(df, "simple")
