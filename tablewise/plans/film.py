@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tablewise.functions.numbers import as_double, exact_mean
 from tablewise.operators import audit as au
 from tablewise.operators.extremes import keep_all_ge, keep_all_le
-from tablewise.workspace import run_concurrently
+from tablewise.sources.tables import read_film_tables
+from tablewise.workspace import new_run_dir, run_concurrently
 
 # Allowed values, as the film script declares them.
 CATEGORY_NAMES = ("Action", "Animation", "Children", "Classics", "Comedy", "Documentary", "Drama",
@@ -246,3 +247,62 @@ def run_film_script(spark: SparkSession, t, out_dir: str, include: str = "Action
             F.lit(name).alias("query_name"), "n_rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+# --- jobs over a folder of film tables ---------------------------------------------
+# Each reads the fifteen film tables stored as ``<root>/<table>.parquet``.
+
+
+def film_category_avg_length(spark: SparkSession, root: str) -> DataFrame:
+    t = read_film_tables(spark, root)
+    return category_avg_length(t["category"], t["film_category"], t["film"])
+
+
+def film_category_length_extremes(spark: SparkSession, root: str) -> DataFrame:
+    t = read_film_tables(spark, root)
+    return category_length_extremes(t["category"], t["film_category"], t["film"])
+
+
+def film_renters_except(spark: SparkSession, root: str, include: str = "Action",
+                        exclude: str = "Comedy") -> DataFrame:
+    t = read_film_tables(spark, root)
+    return renters_except(t["customer"], t["rental"], t["inventory"], t["film"], t["category"],
+                          include, exclude)
+
+
+def film_rented_x_not_y(spark: SparkSession, root: str, include: str = "Action",
+                        exclude=("Comedy", "Classics")) -> DataFrame:
+    t = read_film_tables(spark, root)
+    return rented_x_not_y(t["customer"], t["rental"], t["inventory"], t["film"], t["film_category"],
+                          t["category"], include, exclude)
+
+
+def film_top_actors_by_language(spark: SparkSession, root: str, language_name: str = "English") -> DataFrame:
+    t = read_film_tables(spark, root)
+    return top_actors_by_language(t["film"], t["language"], t["film_actor"], t["actor"], language_name)
+
+
+def film_store_duration_count(spark: SparkSession, root: str, first_name: str = "Mike",
+                              days: int = 10) -> DataFrame:
+    t = read_film_tables(spark, root)
+    return store_duration_count(t["store"], t["staff"], t["inventory"], t["film"], first_name, days)
+
+
+def film_rented_for_days(spark: SparkSession, root: str, first_name: str = "Mike",
+                         days: int = 10) -> DataFrame:
+    t = read_film_tables(spark, root)
+    return rented_for_days(t["rental"], t["inventory"], t["staff"], first_name, days)
+
+
+def film_largest_cast(spark: SparkSession, root: str) -> DataFrame:
+    t = read_film_tables(spark, root)
+    return largest_cast(t["film"], t["film_actor"], t["actor"])
+
+
+def film_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    return constraint_audit(read_film_tables(spark, root))
+
+
+def film_script_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, "film_script_run")
+    return run_film_script(spark, read_film_tables(spark, root), out_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -54,6 +55,47 @@ SHOP_ORDERS = _schema(("oid", ID), ("shipping_method", TEXT), ("shipping_cost",
 CONTAIN = _schema(("oid", ID), ("pid", ID))
 PLACE = _schema(("cid", ID), ("oid", ID), ("order_date", TEXT), ("received_at", TS))
 
+# Film rental schema (columns the film questions and rules use; rentals carry their dates).
+ACTOR = _schema(("actor_id", ID), ("first_name", TEXT), ("last_name", TEXT))
+CATEGORY = _schema(("category_id", ID), ("name", TEXT))
+FILM_CATEGORY = _schema(("film_id", ID), ("category_id", ID))
+LANGUAGE = _schema(("language_id", ID), ("name", TEXT))
+COUNTRY = _schema(("country_id", ID), ("country", TEXT))
+CITY = _schema(("city_id", ID), ("city", TEXT), ("country_id", ID))
+ADDRESS = _schema(("address_id", ID), ("city_id", ID))
+STORE = _schema(("store_id", ID), ("address_id", ID))
+STAFF = _schema(
+    ("staff_id", ID), ("first_name", TEXT), ("last_name", TEXT), ("address_id", ID), ("email", TEXT),
+    ("store_id", ID), ("active", INT), ("username", TEXT), ("password", TEXT),
+)
+FILM = _schema(
+    ("film_id", ID), ("title", TEXT), ("language_id", ID), ("rental_duration", INT),
+    ("rental_rate", MONEY), ("length", INT), ("replacement_cost", MONEY), ("rating", TEXT),
+    ("special_features", TEXT),
+)
+FILM_ACTOR = _schema(("actor_id", ID), ("film_id", ID))
+INVENTORY = _schema(("inventory_id", ID), ("film_id", ID), ("store_id", ID))
+CUSTOMER_FILM = _schema(
+    ("customer_id", ID), ("store_id", ID), ("address_id", ID), ("first_name", TEXT),
+    ("last_name", TEXT), ("active", INT),
+)
+RENTAL = _schema(
+    ("rental_id", ID), ("inventory_id", ID), ("customer_id", ID), ("staff_id", ID),
+    ("rental_date", DateType()), ("return_date", DateType()),
+)
+PAYMENT = _schema(
+    ("payment_id", ID), ("customer_id", ID), ("staff_id", ID), ("rental_id", ID), ("amount", MONEY)
+)
+
+# Film tables by name. ``customer`` is the film shop's customer table; it is kept
+# apart from the shared order-processing ``customer`` table of the same name.
+FILM_SCHEMAS: dict[str, StructType] = {
+    "actor": ACTOR, "category": CATEGORY, "country": COUNTRY, "language": LANGUAGE, "film": FILM,
+    "film_actor": FILM_ACTOR, "film_category": FILM_CATEGORY, "city": CITY, "address": ADDRESS,
+    "store": STORE, "inventory": INVENTORY, "staff": STAFF, "customer": CUSTOMER_FILM,
+    "rental": RENTAL, "payment": PAYMENT,
+}
+
 # Shared order-processing tables, used to stand in for the film rental schema.
 REGION = _schema(("r_regionkey", INT), ("r_name", TEXT))
 NATION = _schema(("n_nationkey", INT), ("n_name", TEXT), ("n_regionkey", INT))

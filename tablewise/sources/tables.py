@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewise.sources.schemas import SCHEMAS
+from tablewise.sources.schemas import FILM_SCHEMAS, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,6 +25,12 @@ def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
 
 
+def read_film_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The fifteen film rental tables of folder ``root``, with declared schemas."""
+    return {name: spark.read.schema(schema).parquet(table_path(root, name))
+            for name, schema in FILM_SCHEMAS.items()}
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None):
     """Read table ``name`` as a stream of parquet files.
 
