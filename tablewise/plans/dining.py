@@ -193,43 +193,53 @@ def _chef_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dining_avg_price(spark: SparkSession, root: str) -> DataFrame:
+    """Mean menu price of the dishes each restaurant sold, highest first."""
     return avg_price(_stats(spark, root))
 
 
 def dining_max_price(spark: SparkSession, root: str) -> DataFrame:
+    """Highest menu price among the dishes each restaurant sold, highest first."""
     return max_price(_stats(spark, root))
 
 
 def dining_type_count(spark: SparkSession, root: str) -> DataFrame:
+    """Sold rows whose dish has a type, per restaurant (the script's count)."""
     return type_count(_stats(spark, root))
 
 
 def dining_distinct_type_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of different dish types each restaurant sold."""
     return distinct_type_count(_stats(spark, root))
 
 
 def dining_priciest_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """Restaurants tied for the highest mean price of dishes sold."""
     return priciest_restaurants(_stats(spark, root))
 
 
 def dining_price_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Restaurants with the highest or the lowest mean price, ties kept."""
     return price_extremes(_stats(spark, root))
 
 
 def dining_chef_avg_price(spark: SparkSession, root: str) -> DataFrame:
+    """Mean price over every dish sold where each chef works, highest first."""
     return chef_avg_price(_chef_totals(spark, root))
 
 
 def dining_chef_priciest(spark: SparkSession, root: str) -> DataFrame:
+    """Chefs tied for the highest mean price over the dishes sold where they work."""
     return chef_priciest(_chef_totals(spark, root))
 
 
 def dining_chef_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per chef: restaurants, dishes and sale rows behind the chef's mean price."""
     t = read_tables(spark, root, ("chefs", "works", "restaurants", "serves", "foods"))
     return chef_reach(t["chefs"], t["works"], t["restaurants"], t["serves"], t["foods"])
 
 
 def dining_approx_median_price(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median menu price of each restaurant's sales."""
     t = read_tables(spark, root, ("serves", "foods"))
     return approx_median_price(t["serves"], t["foods"])
 

@@ -254,17 +254,20 @@ def run_film_script(spark: SparkSession, t, out_dir: str, include: str = "Action
 
 
 def film_category_avg_length(spark: SparkSession, root: str) -> DataFrame:
+    """Mean film length per category, alphabetically."""
     t = read_film_tables(spark, root)
     return category_avg_length(t["category"], t["film_category"], t["film"])
 
 
 def film_category_length_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Categories with the longest or the shortest mean film length."""
     t = read_film_tables(spark, root)
     return category_length_extremes(t["category"], t["film_category"], t["film"])
 
 
 def film_renters_except(spark: SparkSession, root: str, include: str = "Action",
                         exclude: str = "Comedy") -> DataFrame:
+    """Customers linked to one category but not another, through the script's join keys."""
     t = read_film_tables(spark, root)
     return renters_except(t["customer"], t["rental"], t["inventory"], t["film"], t["category"],
                           include, exclude)
@@ -272,37 +275,44 @@ def film_renters_except(spark: SparkSession, root: str, include: str = "Action",
 
 def film_rented_x_not_y(spark: SparkSession, root: str, include: str = "Action",
                         exclude=("Comedy", "Classics")) -> DataFrame:
+    """Customers who rented one category but none of the excluded ones."""
     t = read_film_tables(spark, root)
     return rented_x_not_y(t["customer"], t["rental"], t["inventory"], t["film"], t["film_category"],
                           t["category"], include, exclude)
 
 
 def film_top_actors_by_language(spark: SparkSession, root: str, language_name: str = "English") -> DataFrame:
+    """Actors tied for the most film titles in one language."""
     t = read_film_tables(spark, root)
     return top_actors_by_language(t["film"], t["language"], t["film_actor"], t["actor"], language_name)
 
 
 def film_store_duration_count(spark: SparkSession, root: str, first_name: str = "Mike",
                               days: int = 10) -> DataFrame:
+    """Inventory copies with a given allowed rental period, per store of a named staff member."""
     t = read_film_tables(spark, root)
     return store_duration_count(t["store"], t["staff"], t["inventory"], t["film"], first_name, days)
 
 
 def film_rented_for_days(spark: SparkSession, root: str, first_name: str = "Mike",
                          days: int = 10) -> DataFrame:
+    """Distinct films kept exactly N days, per store of a named staff member."""
     t = read_film_tables(spark, root)
     return rented_for_days(t["rental"], t["inventory"], t["staff"], first_name, days)
 
 
 def film_largest_cast(spark: SparkSession, root: str) -> DataFrame:
+    """Actors of every film tied for the largest cast, by last name."""
     t = read_film_tables(spark, root)
     return largest_cast(t["film"], t["film_actor"], t["actor"])
 
 
 def film_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the film schema's forty-two rules."""
     return constraint_audit(read_film_tables(spark, root))
 
 
 def film_script_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The whole film script: rules report, six answers written, row count per answer."""
     out_dir = out_dir or new_run_dir(spark, "film_script_run")
     return run_film_script(spark, read_film_tables(spark, root), out_dir)

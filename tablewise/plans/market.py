@@ -591,17 +591,20 @@ def _t(spark, root, *names):
 
 
 def market_out_of_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Listings with no stock left, with merchant and product names."""
     t = _t(spark, root, "merchants", "sell", "products")
     return out_of_stock(t["merchants"], t["sell"], t["products"])
 
 
 def market_unlisted_products(spark: SparkSession, root: str) -> DataFrame:
+    """Name and description pairs that no merchant lists."""
     t = _t(spark, root, "products", "sell")
     return unlisted_products(t["products"], t["sell"])
 
 
 def market_purchase_count_except(spark: SparkSession, root: str, include: str = "Super Drive",
                                  exclude: str = "Routers") -> DataFrame:
+    """One product name's purchase-count row minus another's (the script's set difference)."""
     t = _t(spark, root, "products", "contain", "shop_orders", "place", "buyers")
     return purchase_count_except(t["products"], t["contain"], t["shop_orders"], t["place"],
                                  t["buyers"], include, exclude)
@@ -609,6 +612,7 @@ def market_purchase_count_except(spark: SparkSession, root: str, include: str =
 
 def market_bought_x_not_y(spark: SparkSession, root: str, contains: str = "SATA",
                           exclude: str = "Router") -> DataFrame:
+    """Buyers of a product described with one text who never bought a product of another name."""
     t = _t(spark, root, "products", "contain", "shop_orders", "place", "buyers")
     return bought_x_not_y(t["products"], t["contain"], t["shop_orders"], t["place"], t["buyers"],
                           contains, exclude)
@@ -636,37 +640,45 @@ def _year_totals(spark, root):
 
 
 def market_annual_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of listed price times stock per merchant and order year (the script's measure)."""
     v = annual_value(_year_totals(spark, root))
     return v.select("merchant", "sales_year", as_double(F.col("mean")).alias("avg_value")) \
         .orderBy("merchant", "sales_year")
 
 
 def market_annual_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Attributed revenue per merchant name and order year."""
     return annual_revenue(_year_totals(spark, root))
 
 
 def market_top_annual_value(spark: SparkSession, root: str) -> DataFrame:
+    """The single merchant-year with the largest mean of price times stock."""
     return top_annual_value(_year_totals(spark, root))
 
 
 def market_top_annual_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The single merchant-year with the largest attributed revenue."""
     return top_annual_revenue(_year_totals(spark, root))
 
 
 def market_cheapest_shipping(spark: SparkSession, root: str) -> DataFrame:
+    """The one shipping method with the lowest mean cost."""
     return cheapest_shipping(read_table(spark, root, "shop_orders"))
 
 
 def market_shipping_method_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Shipping methods with the lowest or highest mean cost, ties kept."""
     return shipping_method_extremes(read_table(spark, root, "shop_orders"))
 
 
 def market_top_product_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants listing the most-ordered product or products, with its category."""
     t = _t(spark, root, "products", "contain", "shop_orders", "sell", "merchants")
     return top_product_sellers(t["products"], t["contain"], t["shop_orders"], t["sell"], t["merchants"])
 
 
 def market_best_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant's categories with the largest attributed revenue, ties kept."""
     t = _t(spark, root, "merchants", "sell", "products", "contain", "shop_orders", "place")
     return best_category(t["merchants"], t["sell"], t["products"], t["contain"], t["shop_orders"],
                          t["place"])
@@ -679,66 +691,80 @@ def _customer_totals(spark, root):
 
 
 def market_merchant_customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Attributed spend and order-line rows of every customer name with every merchant name."""
     return merchant_customer_spend(_customer_totals(spark, root))
 
 
 def market_merchant_state_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant's attributed revenue and rows per buyer state."""
     t = _t(spark, root, "merchants", "sell", "contain", "shop_orders", "place", "buyers")
     return merchant_state_revenue(t["merchants"], t["sell"], t["contain"], t["shop_orders"], t["place"],
                                   t["buyers"])
 
 
 def market_spend_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant, customers whose formatted total of price times stock is the largest or smallest text."""
     return spend_extremes(_customer_totals(spark, root))
 
 
 def market_top_bottom_spenders(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant, the customers who spent the most and the least, ties kept."""
     return top_bottom_spenders(_customer_totals(spark, root))
 
 
 def market_unsold_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings whose product is on no order line."""
     t = _t(spark, root, "sell", "contain")
     return unsold_listings(t["sell"], t["contain"])
 
 
 def market_orders_without_buyer(spark: SparkSession, root: str) -> DataFrame:
+    """Orders no placement names, with their order-line counts."""
     t = _t(spark, root, "shop_orders", "place", "contain")
     return orders_without_buyer(t["shop_orders"], t["place"], t["contain"])
 
 
 def market_multi_buyer_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders placed by two or more different buyers."""
     return multi_buyer_orders(read_table(spark, root, "place"))
 
 
 def market_product_buyer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Different buyers and purchase rows per product name."""
     t = _t(spark, root, "products", "contain", "shop_orders", "place", "buyers")
     return product_buyer_counts(t["products"], t["contain"], t["shop_orders"], t["place"], t["buyers"])
 
 
 def market_approx_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated different buyers per product name (HyperLogLog sketch)."""
     t = _t(spark, root, "products", "contain", "shop_orders", "place", "buyers")
     return approx_buyers_per_product(t["products"], t["contain"], t["shop_orders"], t["place"],
                                      t["buyers"])
 
 
 def market_top_products_by_lines(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Products on the most order lines: the k largest counts, ties kept."""
     return top_products_by_lines(read_table(spark, root, "contain"), k)
 
 
 def market_approx_top_products(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Products on at least a given share of order lines, with estimated counts."""
     return approx_top_products(read_table(spark, root, "contain"), share)
 
 
 def sell_listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing: feed rows, versions, prices, first and last update, current price and stock."""
     return listing_history(read_table(spark, root, "sell"))
 
 
 def market_out_of_stock_current(spark: SparkSession, root: str) -> DataFrame:
+    """Listings whose current version has no stock."""
     t = _t(spark, root, "sell", "merchants", "products")
     return out_of_stock_current(t["sell"], t["merchants"], t["products"])
 
 
 def place_late_arrivals(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Placements received more than a number of days after their order date."""
     return late_arrivals(read_table(spark, root, "place"), days)
 
 

@@ -217,28 +217,34 @@ def load_validate(spark: SparkSession, tables, out_dir: str, rules=MARKET_RULES)
 
 
 def market_primary_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated or NULL keys of the keyed market tables."""
     return primary_key_audit(read_tables(spark, root, ("merchants", "products", "shop_orders", "buyers")))
 
 
 def market_foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Child ids of the market tables that name no parent row."""
     return foreign_key_audit(read_tables(spark, root, (
         "contain", "sell", "place", "shop_orders", "products", "merchants", "buyers")))
 
 
 def market_domain_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Text values outside the market's allowed value lists."""
     return domain_audit(read_tables(spark, root, ("products", "shop_orders")))
 
 
 def market_range_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows beyond each inclusive bound of the market's numbers."""
     return range_audit(read_tables(spark, root, ("shop_orders", "sell")))
 
 
 def market_date_text_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Date texts of placements and sales that are not real dates in their format."""
     t = read_tables(spark, root, ("place", "serves"))
     return date_text_audit(t["place"], t["serves"])
 
 
 def market_load_validate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the seven market tables, check the twenty rules, write report, quarantine and clean tables."""
     out_dir = out_dir or new_run_dir(spark, "market_load_validate")
     return load_validate(spark, read_tables(spark, root, MARKET_TABLES), out_dir)
 

@@ -75,5 +75,6 @@ def run_market_script(spark: SparkSession, t: dict[str, DataFrame], out_dir: str
 
 
 def market_script_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The whole market script: rules report, ten answers written, row count per answer."""
     out_dir = out_dir or new_run_dir(spark, "market_script_run")
     return run_market_script(spark, read_tables(spark, root, MARKET_TABLES), out_dir)
