@@ -114,6 +114,17 @@ def listings(sell: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
+def by_merchant_name(per_mid: DataFrame, merchants: DataFrame, keys, sums) -> DataFrame:
+    """Re-key totals computed per merchant id (``mid`` plus ``keys``) by merchant
+    name: attach the name, then add up again, so namesakes merge.
+
+    The large aggregation upstream then groups on a number instead of a name,
+    and the names join the already-aggregated rows only. Groups whose ``mid``
+    names no merchant drop out, as in the inner join."""
+    named = per_mid.join(merchants.select("mid", F.col("name").alias("merchant")), "mid")
+    return named.groupBy("merchant", *keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def product_copies(products: DataFrame, *cols: str) -> DataFrame:
     """Per distinct product row (``pid`` plus ``cols``): ``k``, how often it was sent."""
     return products.groupBy("pid", *cols).agg(_count("k"))
@@ -397,16 +408,17 @@ def merchant_year_totals(merchants, sell, contain, shop_orders, place) -> DataFr
     n = F.col("n")
     price, qty = F.col("price"), F.col("quantity_available")
     both = price.isNotNull() & qty.isNotNull()
-    return (
-        listings(sell, merchants)
+    per_mid = (
+        sell.select("mid", "pid", "price", "quantity_available")
         .join(w, "pid")
-        .groupBy("merchant", "sales_year")
+        .groupBy("mid", "sales_year")
         .agg(
             F.sum(price * n).alias("revenue"),
             F.sum(price * qty * n).alias("value_total"),
             F.sum(F.when(both, n).otherwise(0)).alias("value_n"),
         )
     )
+    return by_merchant_name(per_mid, merchants, ["sales_year"], ["revenue", "value_total", "value_n"])
 
 
 def annual_value(totals: DataFrame) -> DataFrame:
@@ -443,13 +455,15 @@ def best_category(merchants, sell, products, contain, shop_orders, place) -> Dat
     merchant's largest non-NULL revenue; NULL category is a group."""
     w = line_weights(contain, shop_orders, place, None)
     cats = product_copies(products, "category")
-    rev = (
-        listings(sell, merchants)
+    per_mid = (
+        sell.select("mid", "pid", "price")
         .join(w, "pid")
         .join(cats, "pid")
-        .groupBy("merchant", "category")
-        .agg(F.sum(F.col("price") * F.col("n") * F.col("k")).cast("decimal(22,2)").alias("revenue"))
+        .groupBy("mid", "category")
+        .agg(F.sum(F.col("price") * F.col("n") * F.col("k")).alias("revenue"))
     )
+    rev = by_merchant_name(per_mid, merchants, ["category"], ["revenue"]).select(
+        "merchant", "category", F.col("revenue").cast("decimal(22,2)").alias("revenue"))
     return keep_group_extremes(rev, ["merchant"], "revenue", highest=True, lowest=False,
                                nulls=IGNORE_NULLS).select("merchant", "category", "revenue")
 
@@ -490,25 +504,24 @@ def top_product_sellers(products, contain, shop_orders, sell, merchants) -> Data
 def merchant_customer_totals(merchants, sell, products, contain, shop_orders, place,
                              buyers) -> DataFrame:
     """Per (merchant name, buyer fullname) over the seven-table join: ``spent`` =
-    exact sum of prices, ``value`` = exact sum of price * stock, ``n_lines``."""
+    exact sum of prices, ``value`` = exact sum of price * stock, ``n_lines``.
+
+    Sums are taken per (mid, cid) -- numeric keys -- and only then re-keyed by
+    merchant and buyer names, which merges namesakes."""
     w = line_weights(contain, shop_orders, place, "cid")
     k = product_copies(products).select("pid", "k")
     n = F.col("n") * F.col("k")
     price, qty = F.col("price"), F.col("quantity_available")
-    per_cid = (
-        listings(sell, merchants)
+    per_ids = (
+        sell.select("mid", "pid", "price", "quantity_available")
         .join(k, "pid")
         .join(w, "pid")
-        .groupBy("merchant", "cid")
+        .groupBy("mid", "cid")
         .agg(F.sum(price * n).alias("spent"), F.sum(price * qty * n).alias("value"),
              F.sum(n).alias("n_lines"))
     )
-    return (
-        per_cid.join(buyers.select("cid", F.col("fullname").alias("customer")), "cid")
-        .groupBy("merchant", "customer")
-        .agg(F.sum("spent").alias("spent"), F.sum("value").alias("value"),
-             F.sum("n_lines").alias("n_lines"))
-    )
+    named = per_ids.join(buyers.select("cid", F.col("fullname").alias("customer")), "cid")
+    return by_merchant_name(named, merchants, ["customer"], ["spent", "value", "n_lines"])
 
 
 def merchant_state_revenue(merchants, sell, contain, shop_orders, place, buyers) -> DataFrame:
@@ -522,12 +535,14 @@ def merchant_state_revenue(merchants, sell, contain, shop_orders, place, buyers)
         .agg(F.sum("n").alias("n"))
     )
     n = F.col("n")
-    return (
-        listings(sell, merchants)
+    per_mid = (
+        sell.select("mid", "pid", "price")
         .join(per_state, "pid")
-        .groupBy("merchant", "state")
-        .agg(F.sum(F.col("price") * n).cast("decimal(22,2)").alias("revenue"), F.sum(n).alias("n_lines"))
+        .groupBy("mid", "state")
+        .agg(F.sum(F.col("price") * n).alias("revenue"), F.sum(n).alias("n_lines"))
     )
+    return by_merchant_name(per_mid, merchants, ["state"], ["revenue", "n_lines"]).select(
+        "merchant", "state", F.col("revenue").cast("decimal(22,2)").alias("revenue"), "n_lines")
 
 
 def merchant_customer_spend(totals: DataFrame) -> DataFrame:
