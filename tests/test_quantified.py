@@ -46,3 +46,42 @@ def test_correlated_all_matches_sql(spark, rows):
         "select i from t where v >= all (select v from t t2 where t2.g = t.g) "
         "or v <= all (select v from t t2 where t2.g = t.g)").fetchall())
     assert got == want, rows
+
+
+FEED = st.lists(
+    st.tuples(st.integers(1, 2), st.integers(1, 2), st.one_of(st.none(), st.integers(0, 3)),
+              st.one_of(st.none(), st.integers(0, 2)), st.integers(0, 2)),
+    min_size=1, max_size=8)
+
+
+@settings(max_examples=25, deadline=None)
+@given(rows=FEED, cut=st.integers(0, 8), again=st.booleans())
+def test_listing_merge_is_order_free_and_idempotent(spark, rows, cut, again):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tablewise.plans.market import merge_listings
+    from tablewise.sources.schemas import SELL
+
+    t0 = dt.datetime(2020, 1, 1)
+    data = [(m, p, None if pr is None else Decimal(pr), q, t0 + dt.timedelta(days=d)) for m, p, pr, q, d in rows]
+    first, second = data[:cut], data[cut:]
+    df = spark.createDataFrame
+
+    def merged(*batches):
+        current = None
+        for b in batches:
+            current = merge_listings(current, df(b, SELL))
+        return sorted(current.collect())
+
+    whole = merged(data)
+    assert merged(second, first) == whole
+    if again:
+        assert merged(data, data) == whole
+    # One row per (mid, pid): the greatest (updated_at, price, stock) with NULL smallest.
+    best = {}
+    for m, p, pr, q, ts in data:
+        key = (ts, (pr is not None, pr or 0), (q is not None, q or 0))
+        if (m, p) not in best or key > best[(m, p)][0]:
+            best[(m, p)] = (key, (m, p, pr, q, ts))
+    assert whole == sorted(v for _, v in best.values())
