@@ -24,7 +24,7 @@ from tablewise.functions.numbers import as_double, exact_mean
 from tablewise.operators import audit as au
 from tablewise.operators.extremes import keep_all_ge, keep_all_le
 from tablewise.sources.tables import read_film_tables
-from tablewise.workspace import new_run_dir, run_concurrently
+from tablewise.workspace import answer_counts, new_run_dir, write_answers
 
 # Allowed values, as the film script declares them.
 CATEGORY_NAMES = ("Action", "Animation", "Children", "Classics", "Comedy", "Documentary", "Drama",
@@ -224,8 +224,8 @@ def run_film_script(spark: SparkSession, t, out_dir: str, include: str = "Action
     """The whole film script over tables ``t``: write the forty-two-rule report,
     answer and write the six questions as the script wrote them, and return one
     row per question with its number of rows."""
+    report = constraint_audit(t)
     answers = {
-        "rule_report": constraint_audit(t),
         "film_category_avg_length": category_avg_length(t["category"], t["film_category"], t["film"]),
         "film_category_length_extremes": category_length_extremes(
             t["category"], t["film_category"], t["film"]),
@@ -237,16 +237,8 @@ def run_film_script(spark: SparkSession, t, out_dir: str, include: str = "Action
             t["store"], t["staff"], t["inventory"], t["film"], first_name, days),
         "film_largest_cast": largest_cast(t["film"], t["film_actor"], t["actor"]),
     }
-    run_concurrently([(lambda n=n, df=df: df.write.parquet(f"{out_dir}/answers/{n}"))
-                      for n, df in answers.items()])
-    counts = None
-    for name in answers:
-        if name == "rule_report":
-            continue
-        c = spark.read.parquet(f"{out_dir}/answers/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("query_name"), "n_rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    write_answers(answers, out_dir, before=[lambda: report.write.parquet(f"{out_dir}/rule_report")])
+    return answer_counts(spark, out_dir, answers)
 
 
 # --- jobs over a folder of film tables ---------------------------------------------

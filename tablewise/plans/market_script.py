@@ -18,7 +18,7 @@ from tablewise.plans import market as mk
 from tablewise.plans.market_audit import load_validate
 from tablewise.sources.schemas import MARKET_TABLES
 from tablewise.sources.tables import read_tables
-from tablewise.workspace import new_run_dir, run_concurrently
+from tablewise.workspace import answer_counts, new_run_dir, write_answers
 
 
 def run_market_script(spark: SparkSession, t: dict[str, DataFrame], out_dir: str,
@@ -52,26 +52,17 @@ def run_market_script(spark: SparkSession, t: dict[str, DataFrame], out_dir: str
     def _totals() -> DataFrame:
         return spark.read.parquet(totals_path)
 
-    def write(name: str) -> None:
-        answers[name]().write.parquet(f"{out_dir}/answers/{name}")
-
     def year_answers() -> None:
+        # The two answers built on merchant-year totals share one written table.
         mk.merchant_year_totals(t["merchants"], t["sell"], t["contain"], t["shop_orders"], t["place"]) \
             .write.parquet(totals_path)
-        write("market_annual_value")
-        write("market_top_annual_value")
+        for name in shared:
+            answers[name]().write.parquet(f"{out_dir}/answers/{name}")
 
-    shared = {"market_annual_value", "market_top_annual_value"}
-    run_concurrently(
-        [lambda: load_validate(spark, t, f"{out_dir}/validation"), year_answers]
-        + [(lambda n=n: write(n)) for n in answers if n not in shared]
-    )
-    counts = None
-    for name in answers:
-        c = spark.read.parquet(f"{out_dir}/answers/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("query_name"), "n_rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    shared = ("market_annual_value", "market_top_annual_value")
+    rest = {n: a for n, a in answers.items() if n not in shared}
+    write_answers(rest, out_dir, before=[lambda: load_validate(spark, t, f"{out_dir}/validation"), year_answers])
+    return answer_counts(spark, out_dir, answers)
 
 
 def market_script_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

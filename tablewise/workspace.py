@@ -44,3 +44,29 @@ def run_concurrently(actions, max_parallel: int = 4) -> list:
     with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
         futures = [pool.submit(a) for a in actions]
         return [f.result() for f in futures]
+
+
+def write_answers(answers: dict, out_dir: str, before=()) -> None:
+    """Write each named answer to ``out_dir/answers/<name>`` as concurrent jobs.
+
+    ``answers`` maps a name to a DataFrame, or to a zero-argument callable that
+    builds one (for answers that read a table another action writes first).
+    ``before`` are extra independent actions run in the same pool."""
+
+    def write(name, answer):
+        df = answer() if callable(answer) else answer
+        df.write.parquet(f"{out_dir}/answers/{name}")
+
+    run_concurrently(list(before) + [(lambda n=n, a=a: write(n, a)) for n, a in answers.items()])
+
+
+def answer_counts(spark: SparkSession, out_dir: str, names):
+    """One row per written answer, in the order of ``names``: ``query_name, n_rows``."""
+    from pyspark.sql import functions as F
+
+    counts = None
+    for name in names:
+        c = spark.read.parquet(f"{out_dir}/answers/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("query_name"), "n_rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
