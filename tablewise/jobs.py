@@ -78,5 +78,6 @@ JOBS = {
     "place_stream_ingest": ingest.place_stream_ingest,
     "serves_stream_ingest": ingest.serves_stream_ingest,
     "dining_daily_takings_stream": totals.dining_daily_takings_stream,
+    "dining_daily_takings": totals.dining_daily_takings,
     "market_annual_revenue_stream": totals.market_annual_revenue_stream,
 }

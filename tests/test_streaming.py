@@ -87,3 +87,10 @@ def test_registered_stream_jobs_read_whole_tables(spark, sf_small):
     assert_same(ingest.place_stream_ingest(spark, sf_small), con, ingest.PLACE_TYPED_SQL)
     assert_same(totals.dining_daily_takings_stream(spark, sf_small), con, totals.DAILY_TAKINGS_SQL)
     assert_same(totals.market_annual_revenue_stream(spark, sf_small), con, market_sql.ANNUAL_REVENUE_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_batch_daily_takings_match_the_stream_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(totals.dining_daily_takings(spark, root), duck(root), totals.DAILY_TAKINGS_SQL,
+                ["restID", "sale_date", "n_sales", "takings"])
