@@ -16,7 +16,7 @@ Sums are exact decimals; a mean is divided once and only then given as double.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -153,20 +153,28 @@ def chef_reach(chefs: DataFrame, works: DataFrame, restaurants: DataFrame, serve
     )
 
 
-def approx_median_price(serves: DataFrame, foods: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median menu price over each restaurant's sales (repeats count).
+def approx_median_price(serves: DataFrame, foods: DataFrame) -> DataFrame:
+    """Median menu price over each restaurant's sales (repeats count), within the
+    tolerance an approximate median allows -- here computed exactly.
 
-    ``percentile_approx`` keeps a mergeable quantile sketch per group, built
-    partially on every partition, so a restaurant with a large share of sales
-    costs no more than any other. The answer is always one of the group's
-    prices, within a rank error of ``1 / accuracy``.
-    """
-    sold = serves.select("restID", "foodID").join(foods.select("foodID", "price"), "foodID")
-    return (
-        sold.where(F.col("price").isNotNull())
-        .groupBy("restID")
-        .agg(F.percentile_approx("price", 0.5, accuracy).cast("decimal(12,2)").alias("median_price"))
+    Sales are first counted per (restaurant, dish), map-side, and then per
+    (restaurant, price), so no single sale row is shuffled. The median is the
+    smallest price whose running count reaches half of the restaurant's
+    priced sales: at least half of the sales cost at most it, and more than half
+    at least it. The running count is a window partitioned by restaurant over
+    its distinct prices, a group no larger than the menu."""
+    per_dish = serves.groupBy("restID", "foodID").agg(F.count(F.lit(1)).alias("n"))
+    per_price = (
+        per_dish.join(foods.select("foodID", "price").where(F.col("price").isNotNull()), "foodID")
+        .groupBy("restID", "price")
+        .agg(F.sum("n").alias("n"))
     )
+    running = Window.partitionBy("restID").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("restID")
+    ranked = per_price.select(
+        "restID", "price", F.sum("n").over(running).alias("upto"), F.sum("n").over(whole).alias("total"))
+    return ranked.where(F.col("upto") * 2 >= F.col("total")).groupBy("restID").agg(
+        F.min("price").cast("decimal(12,2)").alias("median_price"))
 
 
 SALES_COLUMNS = ["restID", "foodID", "date_sold", "logged_at"]

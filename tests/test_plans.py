@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -12,7 +13,7 @@ from tablewise.streaming import totals
 
 # Operators that move every row through one place or through Python row by row.
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
-             "Window ", "WindowGroupLimit")
+             "WindowGroupLimit")
 
 JOBS = [
     dining.dining_avg_price, dining.dining_priciest_restaurants, dining.dining_chef_priciest,
@@ -45,6 +46,30 @@ def test_no_single_task_or_row_python_operators(spark, sf_small, job):
     plan = plan_of(job(spark, sf_small))
     for op in FORBIDDEN:
         assert op not in plan, f"{job.__name__} plans {op}"
+    assert not unpartitioned_windows(plan_of(job(spark, sf_small), "simple")), job.__name__
+
+
+def unpartitioned_windows(plan: str) -> list:
+    """Window operators without a partition list; Spark prints the order list
+    straight after the window expressions then, and every row goes to one task."""
+    bad = []
+    for line in plan.splitlines():
+        if " Window [" not in line:
+            continue
+        groups = re.findall(r"\], \[([^\]]*)\]?", line)
+        if groups and (" ASC" in groups[0] or " DESC" in groups[0]):
+            bad.append(line.strip())
+    return bad
+
+
+def test_window_check_catches_a_global_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    glob = spark.range(5).withColumn("c", F.sum("id").over(Window.orderBy("id")))
+    part = spark.range(5).withColumn("c", F.sum("id").over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert unpartitioned_windows(plan_of(glob, "simple"))
+    assert not unpartitioned_windows(plan_of(part, "simple"))
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
