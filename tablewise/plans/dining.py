@@ -383,6 +383,13 @@ select c.chefID, c.name as chef_name, count(distinct r.restID) as n_restaurants,
 group by c.chefID, c.name
 """
 
+MEDIAN_PRICE_SQL = """
+select s.restID, quantile_disc(f.price, 0.5) as median_price
+from serves s join foods f on s.foodID = f.foodID
+where f.price is not null
+group by s.restID
+"""
+
 LOAD_TYPED_SQL = """
 select restID, foodID, try_strptime(date_sold, '%m/%d/%Y')::date as date_sold, logged_at
 from serves

@@ -17,6 +17,7 @@ CASES = [
     (dining.dining_price_extremes, dining.PRICE_EXTREMES_SQL, ["restID", "name", "avg_price", "extreme"]),
     (dining.dining_chef_avg_price, dining.CHEF_AVG_PRICE_SQL, ["chefID", "chef_name", "avg_price"]),
     (dining.dining_chef_priciest, dining.CHEF_PRICIEST_SQL, ["chefID", "chef_name", "avg_price"]),
+    (dining.dining_approx_median_price, dining.MEDIAN_PRICE_SQL, ["restID", "median_price"]),
     (dining.dining_chef_reach, dining.CHEF_REACH_SQL,
      ["chefID", "chef_name", "n_restaurants", "n_dishes", "n_sales"]),
 ]
