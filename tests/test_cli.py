@@ -14,3 +14,13 @@ def test_run_writes_the_answer(spark, sf_small, tmp_out):
                      "--out", f"{tmp_out}/ans"]) == 0
     rows = spark.read.parquet(f"{tmp_out}/ans").collect()
     assert len(rows) >= 3
+
+
+def test_every_job_takes_spark_and_a_folder_first():
+    import inspect
+
+    for name, job in JOBS.items():
+        params = list(inspect.signature(job).parameters.values())
+        assert [p.name for p in params[:2]] == ["spark", "root"], name
+        assert all(p.default is not inspect.Parameter.empty for p in params[2:]), name
+        assert (job.__doc__ or "").strip(), f"{name} has no description"
