@@ -5,7 +5,8 @@ which rows break it? Rules are plain data (:class:`Rule`); the functions here
 turn them into Spark plans.
 
 * Row-local rules (value lists, bounds, date text) are boolean columns, so every
-  such rule of a table is evaluated in one scan with one ``count_if`` each.
+  such rule of a table is evaluated in one scan with one ``count_if`` each --
+  in the same aggregate as the table's key check when it has one.
 * A primary key is broken by rows whose key is NULL or occurs more than once:
   keys are counted with a hash aggregate (partial per partition) and the counts
   joined back -- never a window over the key, which would put a hot duplicated
@@ -168,35 +169,53 @@ def flag_rows(df: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFra
     return out
 
 
+def _row(table: str, column: str, kind: str, value) -> Column:
+    return F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                    F.lit(kind).alias("rule"), value.cast("bigint").alias("violations"))
+
+
 def violation_counts(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: ``table_name, column_name, rule, violations``.
 
-    Row-local rules of a table share one aggregate over one scan; key rules
-    aggregate their key counts; foreign keys count anti-join rows."""
+    Each table is scanned once for its primary key and row-local rules
+    together: the row-local counts ride along in the key's hash aggregate
+    (partial per partition, so a hot duplicated key collapses map-side), or in
+    a single global aggregate when the table has no key rule. Foreign keys
+    count anti-join rows."""
     parts: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
-        if r.row_local:
+        if r.row_local or r.kind == PRIMARY_KEY:
             by_table.setdefault(r.table, []).append(r)
     for table, rs in by_table.items():
-        agg = tables[table].agg(*[F.count_if(breaks(r)).alias(f"v{i}") for i, r in enumerate(rs)])
-        stack = F.explode(F.array(*[
-            F.struct(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
-                     F.lit(r.kind).alias("rule"), F.col(f"v{i}").alias("violations"))
-            for i, r in enumerate(rs)
-        ])).alias("s")
-        parts.append(agg.select(stack).select("s.*"))
+        local = [r for r in rs if r.row_local]
+        keys = [r for r in rs if r.kind == PRIMARY_KEY]
+        counts = [F.count_if(breaks(r)).alias(f"v{i}") for i, r in enumerate(local)]
+        rows = []
+        if keys:
+            pk = keys[0]
+            per_key = tables[table].groupBy(pk.column).agg(F.count(F.lit(1)).alias("__n"), *counts)
+            dup = F.col(pk.column).isNull() | (F.col("__n") > 1)
+            agg = per_key.agg(
+                F.coalesce(F.sum(F.when(dup, F.col("__n")).otherwise(0)), F.lit(0)).alias("__pk"),
+                *[F.coalesce(F.sum(f"v{i}"), F.lit(0)).alias(f"v{i}") for i in range(len(local))])
+            rows.append(_row(table, pk.column, PRIMARY_KEY, F.col("__pk")))
+            for extra in keys[1:]:
+                parts.append(
+                    duplicate_keys(tables[table], extra.column)
+                    .agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("violations"))
+                    .select(F.lit(table).alias("table_name"), F.lit(extra.column).alias("column_name"),
+                            F.lit(PRIMARY_KEY).alias("rule"), F.col("violations").cast("bigint")))
+        else:
+            agg = tables[table].agg(*counts)
+        rows += [_row(table, r.column, r.kind, F.col(f"v{i}")) for i, r in enumerate(local)]
+        parts.append(agg.select(F.explode(F.array(*rows)).alias("s")).select("s.*"))
     for r in rules:
-        if r.kind == PRIMARY_KEY:
-            counted = duplicate_keys(tables[r.table], r.column).agg(
-                F.coalesce(F.sum("n_rows"), F.lit(0)).alias("violations"))
-        elif r.kind == FOREIGN_KEY:
+        if r.kind == FOREIGN_KEY:
             counted = orphans(tables[r.table], r.column, tables[r.parent], r.parent_column).agg(
                 F.count(F.lit(1)).alias("violations"))
-        else:
-            continue
-        parts.append(counted.select(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
-                                    F.lit(r.kind).alias("rule"), "violations"))
+            parts.append(counted.select(F.lit(r.table).alias("table_name"), F.lit(r.column).alias("column_name"),
+                                        F.lit(r.kind).alias("rule"), F.col("violations").cast("bigint")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
