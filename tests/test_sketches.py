@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewise.operators.sketches import frequent_items
@@ -51,3 +53,19 @@ def test_approx_buyers_within_two_percent(spark, sf_mid):
     assert est.keys() == exact.keys()
     for name, n in exact.items():
         assert abs(est[name] - n) <= 0.02 * n, (name, est[name], n)
+
+
+@settings(max_examples=15, deadline=None)
+@given(values=st.lists(st.one_of(st.none(), st.integers(0, 30)), min_size=1, max_size=300),
+       hot=st.integers(0, 200), parts=st.integers(1, 5), k=st.integers(2, 12))
+def test_frequent_items_bounds_on_random_streams(spark, values, hot, parts, k):
+    # Made-up streams: a random tail plus a hot value 7 repeated `hot` times.
+    data = values + [7] * hot
+    df = spark.createDataFrame([(v,) for v in data], "x bigint").repartition(parts)
+    got = {r.item: r.est for r in frequent_items(df, "x", 0.1, k).collect()}
+    exact = {}
+    for v in data:
+        if v is not None:
+            exact[v] = exact.get(v, 0) + 1
+    if exact:
+        _check(got, exact, 0.1, 1 / (k + 1))
