@@ -97,3 +97,15 @@ def test_approx_median_is_a_true_median(spark, sf_mid):
     bad = chk.where((F.col("le") < 0.49 * F.col("n")) | (F.col("ge") < 0.49 * F.col("n")))
     assert bad.count() == 0
     assert med.count() == sold.select("restID").distinct().count()
+
+
+def test_script_run_writes_each_answer_as_its_own_job_would(spark, sf_small, tmp_out):
+    got = dining.dining_script_run(spark, sf_small, out_dir=tmp_out)
+    want = dining.dining_priciest_restaurants(spark, sf_small)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    for name, job in [("avg_price", dining.dining_avg_price), ("max_price", dining.dining_max_price),
+                      ("type_count", dining.dining_type_count), ("chef_avg_price", dining.dining_chef_avg_price)]:
+        written = spark.read.parquet(f"{tmp_out}/{name}")
+        expected = job(spark, sf_small)
+        assert written.columns == expected.columns, name
+        assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0, name
