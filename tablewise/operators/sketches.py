@@ -48,8 +48,15 @@ def frequent_items(df: DataFrame, column: str, share: float, k: int = 2000) -> D
 
     Returns ``(item, est)``. Guarantees, with ``N`` non-NULL values and
     ``E <= N / (k + 1)``: every item with count ``n >= share * N`` is returned;
-    none with ``n < share * N - E`` is; and ``|est - n| <= E / 2``.
+    none with ``n < share * N - E`` is; and ``|est - n| <= E / 2``. The first
+    needs ``(k + 1) * share > 1`` (fewer counters could drop a frequent item
+    outright), so smaller ``k`` is refused.
     """
+    if not 0 < share <= 1:
+        raise ValueError("share must lie in (0, 1]")
+    if (k + 1) * share <= 1:
+        raise ValueError(f"k={k} counters cannot guarantee every item above a share of {share}; "
+                         f"use k >= {int(1 / share)}")
     summary = df.select(column).mapInPandas(_fold(k, column), _SUMMARY)
     merged = summary.groupBy("item").agg(
         F.sum("c").alias("c"), F.sum("cut").alias("cut"), F.sum("n").alias("n")

@@ -32,7 +32,7 @@ def test_top_products_meet_bounds(spark, sf_mid):
     assert got, "the best-selling product must be found"
 
 
-@pytest.mark.parametrize("k", [5, 40])
+@pytest.mark.parametrize("k", [20, 40])
 def test_small_summaries_keep_their_bound(spark, k):
     rng = random.Random(7)
     # Skewed made-up values: item 0 is hot, the rest a long tail; NULLs sprinkled in.
@@ -55,9 +55,15 @@ def test_approx_buyers_within_two_percent(spark, sf_mid):
         assert abs(est[name] - n) <= 0.02 * n, (name, est[name], n)
 
 
+def test_too_few_counters_are_refused(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "x bigint")
+    with pytest.raises(ValueError):
+        frequent_items(df, "x", 0.1, 8)
+
+
 @settings(max_examples=15, deadline=None)
 @given(values=st.lists(st.one_of(st.none(), st.integers(0, 30)), min_size=1, max_size=300),
-       hot=st.integers(0, 200), parts=st.integers(1, 5), k=st.integers(2, 12))
+       hot=st.integers(0, 200), parts=st.integers(1, 5), k=st.integers(10, 24))
 def test_frequent_items_bounds_on_random_streams(spark, values, hot, parts, k):
     # Made-up streams: a random tail plus a hot value 7 repeated `hot` times.
     data = values + [7] * hot
