@@ -89,15 +89,15 @@ class TextBlock:
         total = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
         return np.diff(total[self.offsets])
 
-    def word_hashes(self) -> np.ndarray:
-        return hash_spans(self.data, self.starts, self.ends)
+    def word_hashes(self, caseless: bool = True) -> np.ndarray:
+        return hash_spans(self.data, self.starts, self.ends, caseless)
 
-    def shingles(self, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    def shingles(self, k: int = SHINGLE_WORDS, caseless: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of k words, and where each text's begin (n + 1 offsets).
 
         A text of fewer words, but not none, has its whole word sequence as its only shingle.
         """
-        words, counts = self.word_hashes(), self.n_words()
+        words, counts = self.word_hashes(caseless), self.n_words()
         per_text = np.where(counts >= k, counts - k + 1, np.minimum(counts, 1))
         offsets = np.concatenate(([0], np.cumsum(per_text)))
         first = np.arange(offsets[-1]) - np.repeat(offsets[:-1] - self.words[:-1], per_text)
