@@ -18,3 +18,9 @@ def held_out(key: Column | str) -> Column:
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most `size` rows, spread evenly over the keys and the same ones on every run."""
     return rows.orderBy(F.xxhash64(key), key).limit(size)
+
+
+def hashed_share(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About `size` rows, or all if there are fewer, picked by their keys' hashes without a sort."""
+    share = size / max(size, rows.select(key).count())
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20))
