@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.llm.rows import row_key
 from tablewise.workspace import new_run_dir
 
 WINDOW_WORDS = 13
@@ -88,7 +89,7 @@ def build_index(documents: DataFrame, terms: DataFrame, reach: int) -> DataFrame
     Position 0 of every document has a row as well, which says how many words it has.
     """
     split = documents.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("doc"), split_words(F.col("text")).alias("words")
+        "doc_id", row_key().alias("doc"), split_words(F.col("text")).alias("words")
     ).withColumn("n_words", _n_words(F.col("words")))
     placed = split.select("*", F.posexplode("words").alias("position", "term"))
     before = F.least(F.col("position") - 1, F.lit(reach))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.grouping import components
+from tablewise.llm.rows import row_key
 from tablewise.llm.words import mix, text_blocks
 from tablewise.workspace import new_run_dir
 
@@ -201,10 +202,12 @@ def _verified(clusters: DataFrame, texts: DataFrame, folder: str, block_shingles
 
 
 def group_near_duplicates(documents: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Per document (doc_id, text): n_shingles, component_id (the group's least id), and kept."""
+    """Per document (doc_id, text): n_shingles, component_id (the group's least id), kept, and the
+    row's key (`doc`)."""
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
-    described = documents.select("doc_id", shingle_sets("text").alias("set")).select("doc_id", "set.*")
+    described = documents.select("doc_id", row_key().alias("doc"), shingle_sets("text").alias("set"))
+    described = described.select("doc_id", "doc", "set.*")
     described.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     classes = sets.where("n_shingles > 0").groupBy("class").agg(
@@ -223,13 +226,14 @@ def group_near_duplicates(documents: DataFrame, block_shingles: int = BLOCK_SHIN
     named = classes.select("class", "first_id").join(roots, "class", "left")
     named = named.withColumn("root", F.coalesce("root", "class"))
     least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = sets.select("doc_id", "n_shingles", "class").join(named.join(least, "root").select("class", "component_id"), "class", "left")
+    found = sets.select("doc_id", "n_shingles", "class", "doc").join(named.join(least, "root").select("class", "component_id"), "class", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), "doc").withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
-    return group_near_duplicates(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return group_near_duplicates(documents).drop("doc")
