@@ -81,8 +81,8 @@ def write_shards(documents: DataFrame, size: int, model: bytes, folder: str) ->
             rows = ids.reshape(-1, RECORD_IDS)
             return pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in rows], pa.binary())], ["record"])
 
-        for batch in batches:
-            lists = encoder.encode_column(batch.column("text"))
+        for texts in (batch.column("text").slice(i, 1000) for batch in batches for i in range(0, len(batch), 1000)):
+            lists = encoder.encode_column(texts)
             ends = lists.offsets.to_numpy()[1:]
             ids = np.concatenate((rest, np.insert(lists.values.to_numpy(), ends, END_ID).astype("<u2")))
             full = len(ids) // RECORD_IDS * RECORD_IDS
