@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.sampling import held_out
-from tablewise.llm.words import split_column
+from tablewise.llm.words import in_slices, split_column
 
 UNKNOWN = "und"
 GRAM_BYTES = (2, 3, 4)
@@ -142,7 +142,7 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def language_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_slices(batches):
             best, score = np.full(len(texts), -1), np.zeros(len(texts))
             if model is not None:
                 for first in range(0, len(texts), BATCH_TEXTS):

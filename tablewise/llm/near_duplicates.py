@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tablewise.llm.grouping import components
 from tablewise.llm.rows import row_key
-from tablewise.llm.words import mix, text_blocks
+from tablewise.llm.words import in_slices, mix, text_blocks
 from tablewise.workspace import new_run_dir
 
 BANDS, BAND_SLOTS = 21, 6
@@ -88,7 +88,7 @@ def shingle_sets(text: Column | str) -> Column:
 
     @F.arrow_udf("struct<n_shingles:long,class:binary,bands:array<long>>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_slices(batches):
             sizes, keys, bands = [np.zeros(0, np.int64)], [], [np.zeros((0, BANDS), np.int64)]
             for _, block in text_blocks(texts):
                 shingles, offsets = distinct_shingles(block)

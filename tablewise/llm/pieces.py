@@ -24,14 +24,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.words import hash_spans, split_column, spread
+from tablewise.llm.words import hash_spans, in_slices, split_column, spread
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Longer words are encoded one at a time, so that a batch takes few steps.
 LONG_WORD_BYTES = 64
 #: Bytes of text whose different words are encoded together.
-BATCH_BYTES = 3 << 19
+BATCH_BYTES = 1 << 20
 NEVER = 1 << 40
 
 
@@ -298,7 +298,7 @@ def encode(text: Column | str, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = codec(model)
-        for texts in batches:
+        for texts in in_slices(batches):
             yield encoder.encode_column(texts)
 
     return encode_pieces(text)
@@ -310,7 +310,7 @@ def decode(ids: Column | str, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = codec(model)
-        for lists in batches:
+        for lists in in_slices(batches):
             yield decoder.decode_column(lists.fill_null([])).cast(pa.string())
 
     return decode_pieces(ids)
@@ -318,8 +318,18 @@ def decode(ids: Column | str, model: bytes) -> Column:
 
 def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
     """The documents with their piece ids (`piece_ids`) and the text these decode to (`decoded`)."""
-    encoded = documents.withColumn("piece_ids", encode("text", model))
-    return encoded.withColumn("decoded", decode("piece_ids", model))
+
+    @F.arrow_udf("struct<piece_ids:array<int>,decoded:string>")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        both = codec(model)
+        for texts in in_slices(batches):
+            ids = both.encode_column(texts)
+            decoded = both.decode_column(ids).cast(pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["piece_ids", "decoded"])
+
+    encoded = documents.withColumn("_pieces", encode_and_decode("text"))
+    found = {name: F.col(f"_pieces.{name}") for name in ("piece_ids", "decoded")}
+    return encoded.withColumns(found).drop("_pieces")
 
 
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.sampling import bounded_sample, held_out
-from tablewise.llm.words import TextBlock, text_blocks
+from tablewise.llm.words import TextBlock, in_slices, text_blocks
 
 PASSAGE_WORDS = 48
 THRESHOLD = 0.3
@@ -185,7 +185,7 @@ def quality_score(text: Column | str, model: QualityModel | None) -> Column:
 
     @F.arrow_udf("double")
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_slices(batches):
             scores = [np.zeros(0)]
             for _, block in text_blocks(texts):
                 scores.append(model.score(*passages(block)) if model else np.full(len(block), 0.5))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.sampling import bounded_sample
-from tablewise.llm.words import SHINGLE_WORDS, TextBlock, hash_spans, spread, text_blocks
+from tablewise.llm.words import SHINGLE_WORDS, TextBlock, hash_spans, in_slices, spread, text_blocks
 
 MIN_WORDS = 10
 MAX_REPEATED_SHARE = 0.2
@@ -173,7 +173,7 @@ def judge(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     @F.arrow_udf(f"struct<{fields},base_failed:boolean,kept:boolean>")
     def judge_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_slices(batches):
             parts = []
             for _, block in text_blocks(texts):
                 found = measures(block)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.sampling import hashed_share
-from tablewise.llm.words import split_column, spread
+from tablewise.llm.words import in_slices, split_column, spread
 
 #: Kinds in the order in which spans that begin together are listed; `model` is the network's.
 KINDS = ("assign", "access", "hex", "model")
@@ -229,7 +229,7 @@ def secret_spans(text: Column | str, model: SecretModel | None) -> Column:
     @F.arrow_udf(SPANS)
     def find_secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-        for texts in batches:
+        for texts in in_slices(batches):
             out: list[list[tuple[int, int, int]]] = []
             for data, offsets, found, (text, starts, ends) in scan(texts):
                 if model is not None and len(starts):

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.llm.pieces import codec, model_path, read_model
-from tablewise.llm.words import mix
+from tablewise.llm.words import in_slices, mix
 from tablewise.workspace import new_run_dir
 
 RECORD_IDS = 1024
@@ -81,7 +81,7 @@ def write_shards(documents: DataFrame, size: int, model: bytes, folder: str) ->
             rows = ids.reshape(-1, RECORD_IDS)
             return pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in rows], pa.binary())], ["record"])
 
-        for texts in (batch.column("text").slice(i, 1000) for batch in batches for i in range(0, len(batch), 1000)):
+        for texts in in_slices(batch.column("text") for batch in batches):
             lists = encoder.encode_column(texts)
             ends = lists.offsets.to_numpy()[1:]
             ids = np.concatenate((rest, np.insert(lists.values.to_numpy(), ends, END_ID).astype("<u2")))

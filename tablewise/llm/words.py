@@ -7,7 +7,7 @@ characters 9 to 13, and `A-Z` hash like `a-z`. A null text counts as an empty on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,6 +110,13 @@ class TextBlock:
         return out, offsets
 
 
+def in_slices(batches: Iterable[pa.Array], rows: int = 1000) -> Iterator[pa.Array]:
+    """The batches that Spark sends to a Python worker in smaller parts, which need less memory."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def split_column(
     column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
