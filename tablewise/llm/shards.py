@@ -16,6 +16,7 @@ their end id only.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,18 @@ def with_slots(documents: DataFrame, key: int = 0) -> tuple[DataFrame, int]:
     return placed.withColumn("slot", slot).drop("_file", "_row", "_before"), size
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send Python workers at most so many rows at once while this is open."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_shards(documents: DataFrame, size: int, model: bytes, folder: str) -> None:
     """Write documents (slot, text) as shards. Shard k is the file of partition k."""
 
@@ -95,7 +108,8 @@ def write_shards(documents: DataFrame, size: int, model: bytes, folder: str) ->
     shard = F.floor(F.col("slot") / SHARD_DOCUMENTS).cast("int")
     ordered = documents.select("slot", "text").repartitionById(shards, shard).sortWithinPartitions("slot")
     written = ordered.select("text").mapInArrow(records, "record binary")
-    written.select(F.col("record").cast("string")).write.text(folder)
+    with small_batches(documents.sparkSession):
+        written.select(F.col("record").cast("string")).write.text(folder)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
