@@ -211,16 +211,15 @@ def group_near_duplicates(documents: DataFrame, block_shingles: int = BLOCK_SHIN
     described.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     classes = sets.where("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("first_id"), F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
     clusters = components(_candidates(classes)).select(F.col("item").alias("class"), F.col("root").alias("cluster"))
-    clusters = clusters.join(classes.select("class", "n_shingles", "first_id"), "class")
-    # The text of each class is that of its first document; a repeated id may have other texts too.
-    wanted = clusters.select("class", F.col("first_id").alias("doc_id"))
-    texts = documents.select("doc_id", "text").join(wanted, F.lit(True) & documents["doc_id"].eqNullSafe(wanted["doc_id"]))
-    texts = texts.where(shingle_sets("text")["class"] == F.col("class")).select("class", "text").dropDuplicates(["class"])
+    clusters = clusters.join(classes.select("class", "n_shingles", "doc"), "class")
+    # Any text of a class will do, as all have the same shingles.
+    texts = documents.select(row_key().alias("doc"), "text").join(clusters.select("class", "doc"), "doc")
+    texts = texts.select("class", "text").dropDuplicates(["class"])
     links = _verified(clusters.select("cluster", "class", "n_shingles"), texts, folder, block_shingles)
     roots = components(links).select(F.col("item").alias("class"), "root")
     named = classes.select("class", "first_id").join(roots, "class", "left")

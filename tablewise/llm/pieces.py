@@ -31,7 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Longer words are encoded one at a time, so that a batch takes few steps.
 LONG_WORD_BYTES = 64
 #: Bytes of text whose different words are encoded together.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 NEVER = 1 << 40
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; one longer text forms a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 SPACE = np.zeros(256, bool)
@@ -115,6 +115,7 @@ def in_slices(batches: Iterable[pa.Array], rows: int = 1000) -> Iterator[pa.Arra
     for batch in batches:
         for first in range(0, len(batch), rows):
             yield batch.slice(first, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def split_column(
