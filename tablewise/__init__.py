@@ -10,7 +10,7 @@ Subpackages:
 * ``functions`` -- column expressions: strict date parsing, exact means, money text
 * ``operators`` -- relational building blocks Spark lacks as one call
                    (``>= ALL`` filters, per-group extremes, top-k with ties,
-                   latest versions, rule audits, sketches)
+                   latest versions, rule audits)
 * ``plans``     -- the dining, market and film questions and whole-script runs
 * ``streaming`` -- incremental ingest and running totals with Structured Streaming
 """

@@ -102,22 +102,23 @@ def keep_group_extremes(df: DataFrame, keys: Sequence[str], value: str, highest:
     summary = df.groupBy(*keys).agg(*_summary_cols(value, highest, lowest))
     # Rename the summary's keys so the join condition is explicit and NULL keys never match.
     skeys = [f"__k{i}" for i in range(len(keys))]
+    helpers = ["n", "nn", *["hi"] * highest, *["lo"] * lowest]
     summary = summary.select(*[F.col(k).alias(sk) for k, sk in zip(keys, skeys)],
-                             "n", "nn", *(["hi"] if highest else []), *(["lo"] if lowest else []))
+                             *[F.col(c).alias(f"__{c}") for c in helpers])
     on = [F.col(k) == F.col(sk) for k, sk in zip(keys, skeys)]
     cond = on[0]
     for c in on[1:]:
         cond = cond & c
     joined = df.join(summary, cond, "left")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    nn = F.coalesce(F.col("nn"), F.lit(0))
+    n = F.coalesce(F.col("__n"), F.lit(0))
+    nn = F.coalesce(F.col("__nn"), F.lit(0))
     x = F.col(value)
-    hi = _keep(x, n, nn, F.col("hi"), ">=", nulls) if highest else F.lit(False)
-    lo = _keep(x, n, nn, F.col("lo"), "<=", nulls) if lowest else F.lit(False)
+    hi = _keep(x, n, nn, F.col("__hi"), ">=", nulls) if highest else F.lit(False)
+    lo = _keep(x, n, nn, F.col("__lo"), "<=", nulls) if lowest else F.lit(False)
     out = joined.where(hi | lo)
     if label:
         out = out.withColumn(
             label,
             F.when(hi & lo, F.lit("both")).when(hi, F.lit("highest")).otherwise(F.lit("lowest")),
         )
-    return out.drop(*skeys, "n", "nn", *(["hi"] if highest else []), *(["lo"] if lowest else []))
+    return out.drop(*skeys, *[f"__{c}" for c in helpers])

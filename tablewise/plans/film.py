@@ -273,10 +273,10 @@ def film_rented_x_not_y(spark: SparkSession, root: str, include: str = "Action",
                           t["category"], include, exclude)
 
 
-def film_top_actors_by_language(spark: SparkSession, root: str, language_name: str = "English") -> DataFrame:
+def film_top_actors_by_language(spark: SparkSession, root: str, language: str = "English") -> DataFrame:
     """Actors tied for the most film titles in one language."""
     t = read_film_tables(spark, root)
-    return top_actors_by_language(t["film"], t["language"], t["film_actor"], t["actor"], language_name)
+    return top_actors_by_language(t["film"], t["language"], t["film_actor"], t["actor"], language)
 
 
 def film_store_duration_count(spark: SparkSession, root: str, first_name: str = "Mike",

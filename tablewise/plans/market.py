@@ -43,7 +43,6 @@ from tablewise.operators.extremes import (
     label_global_extremes,
 )
 from tablewise.operators.ranking import first_row, latest_versions, top_k_with_ties
-from tablewise.operators.sketches import frequent_items
 from tablewise.sources.tables import read_table, read_tables
 from tablewise.sources.versions import read_latest, write_next_version
 from tablewise.workspace import new_run_dir
@@ -554,11 +553,11 @@ def merchant_customer_spend(totals: DataFrame) -> DataFrame:
 def spend_extremes(totals: DataFrame) -> DataFrame:
     """As the script does it: per merchant, customers whose *formatted* total of
     price * stock is the largest or smallest string (so '9,000.00' beats
-    '10,000.00'); a NULL text in a merchant's group empties both sides."""
+    '10,000.00'); a NULL text in a merchant's group empties both sides. Sorted by both names."""
     texts = totals.select("merchant", "customer", format_money(F.col("value")).alias("total_text"))
     return keep_group_extremes(texts, ["merchant"], "total_text", nulls=SQL_ALL).select(
         "merchant", "customer", "total_text"
-    )
+    ).orderBy("merchant", "customer")
 
 
 def top_bottom_spenders(totals: DataFrame) -> DataFrame:
@@ -576,12 +575,12 @@ def top_products_by_lines(contain: DataFrame, k: int = 10) -> DataFrame:
     return top_k_with_ties(counts, "n_lines", k)
 
 
-def approx_top_products(contain: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_top_products(contain: DataFrame, share: float = 0.01) -> DataFrame:
     """Heavy hitters: products on at least ``share`` of all order lines (NULL pid
-    excluded), with line counts within ``N / (2 (k + 1))`` of the truth. With the
-    default ``k`` no product below 0.9 % of lines is returned."""
-    return frequent_items(contain, "pid", share, k).select(
-        F.col("item").alias("pid"), F.col("est").alias("est_lines"))
+    excluded). The counts are exact, since counting is cheaper than a sketch."""
+    counts = contain.where(F.col("pid").isNotNull()).groupBy("pid").agg(_count("est_lines"))
+    total = contain.select(F.count("pid")).scalar()
+    return counts.where(F.col("est_lines") >= total * share)
 
 
 # --- default parameters ---------------------------------------------------------------
@@ -794,7 +793,8 @@ def market_sales_fact_build(spark: SparkSession, root: str, out_dir: str | None
     fact.write.partitionBy("sales_year").parquet(f"{out_dir}/sales")
     cols = ["mid", "merchant", "pid", "oid", "cid", "order_date", "sales_year", "price",
             "quantity_available"]
-    return spark.read.parquet(f"{out_dir}/sales").select(*cols)
+    # With the schema given, a table without rows (and so without files) reads as empty.
+    return spark.read.schema(fact.schema).parquet(f"{out_dir}/sales").select(*cols)
 
 
 def upsert_listings(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
@@ -811,14 +811,14 @@ def market_discount_apply(spark: SparkSession, root: str, merchant: str | None =
                           category: str = "Networking", factor=0.8,
                           out_dir: str | None = None) -> DataFrame:
     """Write the discounted listing table as the next version of ``out_dir/sell``
-    (starting from the raw feed when it has none) and return it. ``merchant``
-    defaults to the name of the lowest-numbered merchant."""
+    and return it. It always starts from the given listings, so a second run
+    doesn't discount twice. ``merchant`` defaults to the name of the
+    lowest-numbered merchant."""
     out_dir = out_dir or new_run_dir(spark, "market_discount_apply")
     t = _t(spark, root, "sell", "merchants", "products")
     m = merchant if merchant is not None else first_merchant_name(t["merchants"])
     table_dir = f"{out_dir}/sell"
-    current = read_latest(spark, table_dir) or t["sell"]
-    path = write_next_version(spark, apply_discount(current, t["merchants"], t["products"], m, category,
+    path = write_next_version(spark, apply_discount(t["sell"], t["merchants"], t["products"], m, category,
                                                     factor), table_dir)
     return spark.read.parquet(path)
 
