@@ -72,6 +72,23 @@ def with_slots(documents: DataFrame, key: int = 0) -> tuple[DataFrame, int]:
     return placed.withColumn("slot", slot).drop("_file", "_row", "_before"), size
 
 
+def packed_ids(text: Column, model: bytes) -> Column:
+    """Each text's ids and its end id, as 16-bit numbers. They take less room in a shuffle than a list."""
+
+    @F.arrow_udf("binary")
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = codec(model)
+        for texts in in_slices(batches):
+            lists = encoder.encode_column(texts)
+            ends = lists.offsets.to_numpy()
+            ids = np.insert(lists.values.to_numpy(), ends[1:], END_ID).astype("<u2")
+            offsets = (2 * (ends + np.arange(len(ends)))).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+            yield pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+    return pack(text)
+
+
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
     """Send Python workers at most so many rows at once while this is open."""
@@ -88,26 +105,22 @@ def write_shards(documents: DataFrame, size: int, model: bytes, folder: str) ->
     """Write documents (slot, text) as shards. Shard k is the file of partition k."""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, rest = codec(model), np.zeros(0, "<u2")
-
-        def batch_of(ids: np.ndarray) -> pa.RecordBatch:
-            rows = ids.reshape(-1, RECORD_IDS)
-            return pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in rows], pa.binary())], ["record"])
-
-        for texts in in_slices(batch.column("text") for batch in batches):
-            lists = encoder.encode_column(texts)
-            ends = lists.offsets.to_numpy()[1:]
-            ids = np.concatenate((rest, np.insert(lists.values.to_numpy(), ends, END_ID).astype("<u2")))
-            full = len(ids) // RECORD_IDS * RECORD_IDS
+        rest = b""
+        for batch in batches:
+            ids = b"".join([rest, *batch.column("ids").to_pylist()])
+            full = len(ids) // (2 * RECORD_IDS) * 2 * RECORD_IDS
             rest = ids[full:]
-            yield batch_of(ids[:full])
-        if len(rest):
-            yield batch_of(np.append(rest, np.full(RECORD_IDS - len(rest), FILL_ID, "<u2")))
+            rows = [ids[i : i + 2 * RECORD_IDS] for i in range(0, full, 2 * RECORD_IDS)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
+        if rest:
+            fill = np.full(RECORD_IDS - len(rest) // 2, FILL_ID, "<u2").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([rest + fill], pa.binary())], ["record"])
 
     shards = max(1, -(-size // SHARD_DOCUMENTS))
     shard = F.floor(F.col("slot") / SHARD_DOCUMENTS).cast("int")
-    ordered = documents.select("slot", "text").repartitionById(shards, shard).sortWithinPartitions("slot")
-    written = ordered.select("text").mapInArrow(records, "record binary")
+    encoded = documents.select("slot", packed_ids(F.col("text"), model).alias("ids"))
+    ordered = encoded.repartitionById(shards, shard).sortWithinPartitions("slot")
+    written = ordered.select("ids").mapInArrow(records, "record binary")
     with small_batches(documents.sparkSession):
         written.select(F.col("record").cast("string")).write.text(folder)
 
