@@ -57,8 +57,8 @@ def _slot(place: Column, size: int, key: int) -> Column:
     return slots(place)
 
 
-def with_slots(documents: DataFrame, key: int = 0) -> tuple[DataFrame, int]:
-    """The documents of a Parquet table with their `slot`, and how many there are."""
+def with_places(documents: DataFrame) -> tuple[DataFrame, int]:
+    """The documents of a Parquet table with their `place` in it, and how many there are."""
     spark = documents.sparkSession
     located = documents.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
     # One row per file: as many rows as the table has files.
@@ -68,8 +68,7 @@ def with_slots(documents: DataFrame, key: int = 0) -> tuple[DataFrame, int]:
     size = sum(row["count"] for row in rows)
     starts = spark.createDataFrame([(row["_file"], row["_before"]) for row in rows], "_file string, _before long")
     placed = located.join(F.broadcast(starts), "_file")
-    slot = _slot(F.col("_before") + F.col("_row"), size, key)
-    return placed.withColumn("slot", slot).drop("_file", "_row", "_before"), size
+    return placed.withColumn("place", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before"), size
 
 
 def packed_ids(text: Column, model: bytes) -> Column:
@@ -101,8 +100,8 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def write_shards(documents: DataFrame, size: int, model: bytes, folder: str) -> None:
-    """Write documents (slot, text) as shards. Shard k is the file of partition k."""
+def write_shards(documents: DataFrame, size: int, key: int, model: bytes, folder: str) -> None:
+    """Write documents (place, text) as shards. Shard k is the file of partition k."""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = b""
@@ -118,7 +117,7 @@ def write_shards(documents: DataFrame, size: int, model: bytes, folder: str) ->
 
     shards = max(1, -(-size // SHARD_DOCUMENTS))
     shard = F.floor(F.col("slot") / SHARD_DOCUMENTS).cast("int")
-    encoded = documents.select("slot", packed_ids(F.col("text"), model).alias("ids"))
+    encoded = documents.select(_slot(F.col("place"), size, key).alias("slot"), packed_ids(F.col("text"), model).alias("ids"))
     ordered = encoded.repartitionById(shards, shard).sortWithinPartitions("slot")
     written = ordered.select("ids").mapInArrow(records, "record binary")
     with small_batches(documents.sparkSession):
@@ -154,7 +153,8 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str, model: str | None = None, key: int = 0) -> DataFrame:
     """Write all documents as shards; where each one is, as read back from the files."""
-    documents, size = with_slots(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "_metadata"), key)
+    documents, size = with_places(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "_metadata"))
     folder = f"{new_run_dir(spark, 'shards')}/ids"
-    write_shards(documents, size, read_model(model or model_path()), folder)
-    return documents.select("doc_id", "slot").join(read_shards(spark, folder), "slot")
+    write_shards(documents, size, key, read_model(model or model_path()), folder)
+    slots = documents.select("doc_id", _slot(F.col("place"), size, key).alias("slot"))
+    return slots.join(read_shards(spark, folder), "slot")
