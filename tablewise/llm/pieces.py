@@ -33,6 +33,8 @@ LONG_WORD_BYTES = 64
 #: Bytes of text whose different words are encoded together.
 BATCH_BYTES = 1 << 19
 NEVER = 1 << 40
+#: Size of the table of tested pairs, as a power of two.
+PAIR_BITS = 21
 
 
 def model_path(folder: str | None = None) -> str:
@@ -75,8 +77,9 @@ class PieceCodec:
         self.right_edge = functools.cache(functools.partial(self._edge, side=1))
         self.left_edge = functools.cache(functools.partial(self._edge, side=0))
         self.names = {i: piece for piece, i in self.ids.items()}
-        #: Two bits for each pair of pieces: whether it was tested and whether it fits.
-        self.pairs = np.zeros((len(self.texts), len(self.texts) // 4 + 1), np.uint8)
+        #: Pairs of pieces tested before, twice their key plus whether they fit. Of pairs with the
+        #: same place in the table, it holds the latest.
+        self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
 
     def _build_automaton(self, pieces: list[str]) -> None:
         """next[256 * state + byte] is the state after a byte, 0 if no piece goes on that way."""
@@ -140,18 +143,21 @@ class PieceCodec:
 
     def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging leaves neighbouring pieces apart, for arrays of ids."""
-        shift = (right & 3).astype(np.uint8) * 2
-        bits = self.pairs[left, right >> 2] >> shift
-        new = np.flatnonzero(bits & 1 == 0)
+        n = len(self.texts)
+        keys = left.astype(np.int64) * n + right
+        places = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        known = self.pairs[places]
+        new = np.flatnonzero(known >> 1 != keys)
         if len(new):
-            n = len(self.texts)
-            for key in np.unique(left[new].astype(np.int64) * n + right[new]).tolist():
+            pairs, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
+            tested = np.zeros(len(pairs), np.int64)
+            for i, key in enumerate(pairs.tolist()):
                 a, b = self.names.get(key // n), self.names.get(key % n)
                 # Nothing merges with the bytes of a character outside the vocabulary.
-                fits = a is None or b is None or self._fits(a, b)
-                self.pairs[key // n, key % n >> 2] |= (1 + 2 * fits) << (key % n & 3) * 2
-            bits[new] = self.pairs[left[new], right[new] >> 2] >> shift[new]
-        return bits & 2 != 0
+                tested[i] = 2 * key + (a is None or b is None or self._fits(a, b))
+            self.pairs[places[new[first]]] = tested
+            known[new] = tested[which]
+        return known & 1 != 0
 
     def _matches(self, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and id of every piece in the data; left: the bytes up to the end of the word."""
