@@ -30,11 +30,14 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Longer words are encoded one at a time, so that a batch takes few steps.
 LONG_WORD_BYTES = 64
-#: Bytes of text whose different words are encoded together.
-BATCH_BYTES = 1 << 19
+#: Bytes of text that are split into different words at once, and bytes of words encoded side by side.
+BATCH_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
 NEVER = 1 << 40
-#: Size of the table of tested pairs, as a power of two.
-PAIR_BITS = 21
+#: Sizes of the tables of tested pairs and of encoded words, as powers of two.
+PAIR_BITS, WORD_BITS = 21, 19
+#: Words of more ids aren't remembered.
+WORD_IDS = 8
 
 
 def model_path(folder: str | None = None) -> str:
@@ -80,6 +83,11 @@ class PieceCodec:
         #: Pairs of pieces tested before, twice their key plus whether they fit. Of pairs with the
         #: same place in the table, it holds the latest.
         self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
+        #: Words encoded before: their hashes (at first, none that belongs to its place) and ids.
+        self.word_hashes = np.zeros(1 << WORD_BITS, np.uint64)
+        self.word_hashes[0] = ~np.uint64(0)
+        self.word_counts = np.zeros(1 << WORD_BITS, np.int8)
+        self.word_ids = np.zeros((1 << WORD_BITS, WORD_IDS), np.int32)
 
     def _build_automaton(self, pieces: list[str]) -> None:
         """next[256 * state + byte] is the state after a byte, 0 if no piece goes on that way."""
@@ -234,6 +242,16 @@ class PieceCodec:
                 runs[-2:] = [runs[-2] + runs[-1]]
         return np.concatenate([np.array([self.ids[SPACE * n] for n in runs], np.int32), ids])
 
+    def _remember(self, hashes: np.ndarray, places: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Note the ids of words, in place of others that have the same places in the table."""
+        short = counts <= WORD_IDS
+        _, last = np.unique(places[short][::-1], return_index=True)
+        kept = np.flatnonzero(short)[::-1][last]
+        places, counts, begins = places[kept], counts[kept], (np.cumsum(counts) - counts)[kept]
+        rows = np.zeros((len(kept), WORD_IDS), np.int32)
+        rows[np.arange(WORD_IDS) < counts[:, None]] = ids[spread(begins, counts)]
+        self.word_hashes[places], self.word_counts[places], self.word_ids[places] = hashes[kept], counts, rows
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts that each begin with a space, and how many each has."""
         if not len(data):
@@ -244,19 +262,30 @@ class PieceCodec:
         begin[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(begin)
         lengths = np.diff(starts, append=len(data))
-        _, first, which = np.unique(
+        hashes, first, which = np.unique(
             hash_spans(data, starts, starts + lengths, caseless=False), return_index=True, return_inverse=True
         )
         at, size = starts[first], lengths[first]
         odd = (size > LONG_WORD_BYTES) | space[at] & space[np.minimum(at + 1, len(data) - 1)] & (size > 1)
-        plain = np.flatnonzero(~odd)
-        ids, n = self._words(data[spread(at[plain], size[plain])], size[plain])
-        rest = [self._spaced(data[at[i] : at[i] + size[i]].tobytes()) for i in np.flatnonzero(odd)]
-        counts, slots = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-        counts[plain], counts[odd] = n, [len(x) for x in rest]
-        slots[plain] = np.cumsum(n) - n
-        slots[odd] = len(ids) + np.cumsum(counts[odd]) - counts[odd]
-        ids = np.concatenate([ids, *rest])[spread(slots[which], counts[which])]
+        places = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+        known = ~odd & (self.word_hashes[places] == hashes)
+        old, new = np.flatnonzero(known), np.flatnonzero(~odd & ~known)
+        counts = np.zeros(len(at), np.int64)
+        counts[old] = self.word_counts[places[old]]
+        found = [(old, self.word_ids[places[old]][np.arange(WORD_IDS) < counts[old, None]])]
+        steps = np.flatnonzero(np.diff(np.cumsum(size[new]) // STEP_BYTES)) + 1
+        for words in np.split(new, steps):
+            ids, counts[words] = self._words(data[spread(at[words], size[words])], size[words])
+            self._remember(hashes[words], places[words], ids, counts[words])
+            found.append((words, ids))
+        for i in np.flatnonzero(odd):
+            ids = self._spaced(data[at[i] : at[i] + size[i]].tobytes())
+            counts[i] = len(ids)
+            found.append((np.array([i]), ids))
+        order = np.concatenate([words for words, _ in found])
+        slots = np.zeros(len(at), np.int64)
+        slots[order] = np.cumsum(counts[order]) - counts[order]
+        ids = np.concatenate([ids for _, ids in found])[spread(slots[which], counts[which])]
         total = np.concatenate(([0], np.cumsum(counts[which])))
         return ids, np.diff(total[np.searchsorted(starts, offsets)])
 
