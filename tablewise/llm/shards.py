@@ -32,6 +32,8 @@ RECORD_BYTES = 2 * RECORD_IDS + 1
 SHARD_DOCUMENTS = 4096
 END_ID, FILL_ID = 2, 0
 ROUNDS = 4
+#: Ids that are hashed at once when shards are read.
+STEP_IDS = 1 << 20
 
 
 def permute(places: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -124,6 +126,19 @@ def write_shards(documents: DataFrame, size: int, key: int, model: bytes, folder
         written.select(F.col("record").cast("string")).write.text(folder)
 
 
+def checksums(ids: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each document's ids and their order, wherever it lies in a shard."""
+    steps = np.flatnonzero(np.diff(ends // STEP_IDS)) + 1
+    sums = [np.zeros(0, np.uint64)]
+    for first, end in zip(np.split(firsts, steps), np.split(ends, steps)):
+        if len(first):
+            place = np.arange(first[0], end[-1] + 1) - np.repeat(first, end - first + 1)
+            values = mix(place.astype(np.uint64) << np.uint64(16) | ids[first[0] : end[-1] + 1])
+            values[end - first[0]] = 0
+            sums.append(np.add.reduceat(values, first - first[0]))
+    return np.concatenate(sums)
+
+
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """What the shards hold, by slot: shard, first id's place in it, number of ids, and the ids' hash.
 
@@ -137,10 +152,9 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
                 ids = np.frombuffer(content.as_buffer(), record)["ids"].ravel()
                 ends = np.flatnonzero(ids == END_ID)
                 firsts = np.concatenate(([0], ends + 1))[:-1]
-                total = np.concatenate(([0], np.cumsum(mix(ids + np.arange(1, len(ids) + 1, dtype=np.uint64)), dtype=np.uint64)))
                 columns = [
                     shard * SHARD_DOCUMENTS + np.arange(len(ends)), np.full(len(ends), shard), firsts, ends - firsts,
-                    (total[ends] - total[firsts]).view(np.int64),
+                    checksums(ids, firsts, ends).view(np.int64),
                 ]
                 names = ["slot", "shard", "first_id", "n_tokens", "checksum"]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names)

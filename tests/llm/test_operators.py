@@ -106,6 +106,15 @@ def test_shards_hold_every_document(spark, tmp_path):
     assert sorted(r.slot for r in found) == list(range(len(texts)))
 
 
+def test_shard_checksums_depend_on_a_documents_ids_alone(monkeypatch):
+    monkeypatch.setattr(shards, "STEP_IDS", 8)
+    documents = [[5, 7], [7, 5], [], [5, 7], [9] * 20, [5, 7]]
+    ids = np.array([i for document in documents for i in [*document, shards.END_ID]], np.uint16)
+    ends = np.flatnonzero(ids == shards.END_ID)
+    a, b, none, *rest = shards.checksums(ids, np.concatenate(([0], ends[:-1] + 1)), ends)
+    assert none == 0 and a == rest[0] == rest[2] and len({a, b, none, rest[1]}) == 4
+
+
 def test_benchmark_passages_are_found(spark):
     item = "The quick, brown fox jumps over 13 lazy dogs and then it sleeps for a while"
     words = item.split()
