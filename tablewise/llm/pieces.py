@@ -31,8 +31,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Longer words are encoded one at a time, so that a batch takes few steps.
 LONG_WORD_BYTES = 64
 #: Bytes of text that are split into different words at once, and bytes of words encoded side by side.
-BATCH_BYTES = 1 << 20
-STEP_BYTES = 1 << 18
+BATCH_BYTES = 1 << 18
+STEP_BYTES = 1 << 17
 NEVER = 1 << 40
 #: Sizes of the tables of tested pairs and of encoded words, as powers of two.
 PAIR_BITS, WORD_BITS = 21, 19
