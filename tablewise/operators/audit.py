@@ -152,17 +152,19 @@ def flag_rows(df: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFra
                 .drop("__dk", "__dup")
             )
         elif rule.kind == FOREIGN_KEY:
-            keys = (
-                tables[rule.parent]
-                .select(F.col(rule.parent_column).alias("__pk"))
-                .where(F.col("__pk").isNotNull())
+            # Only broken keys are joined back. There are few in sound data, so a parent key
+            # that most rows share needs no partition of its own.
+            parents = tables[rule.parent].select(F.col(rule.parent_column).alias("__pk"))
+            broken = (
+                df.select(F.col(rule.column).alias("__bk"))
+                .where(F.col("__bk").isNotNull())
                 .distinct()
-                .withColumn("__found", F.lit(True))
+                .join(parents, F.col("__bk") == F.col("__pk"), "left_anti")
             )
             out = (
-                out.join(keys, F.col(rule.column) == F.col("__pk"), "left")
-                .withColumn(flag, F.col(rule.column).isNotNull() & F.col("__found").isNull())
-                .drop("__pk", "__found")
+                out.join(broken, F.col(rule.column) == F.col("__bk"), "left")
+                .withColumn(flag, F.col("__bk").isNotNull())
+                .drop("__bk")
             )
         else:
             raise ValueError(rule.kind)

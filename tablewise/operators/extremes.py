@@ -14,9 +14,9 @@ Global comparisons use a one-row scalar subquery: Spark computes the summary
 once, with partial aggregation on every partition, and substitutes it as a
 literal in the filter -- no cross join and no single-partition window.
 Per-group comparisons aggregate one summary row per group (again partially, so
-a hot group never lands whole in one task) and join it back on the group key;
-adaptive execution broadcasts the summary when it turns out small and splits
-skewed join partitions otherwise.
+a hot group never lands whole in one task) and join it back on the group key.
+Adaptive execution broadcasts the summary when it turns out small. With more
+groups than that, all rows of a group meet its summary in one task.
 """
 
 from __future__ import annotations

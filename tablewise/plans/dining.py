@@ -135,21 +135,34 @@ def chef_reach(chefs: DataFrame, works: DataFrame, restaurants: DataFrame, serve
     """Per chef with at least one joined sale where they work: the number of
     different restaurants and different dishes behind their figures, and the
     joined sale rows (a repeated ``works`` row counts its sales twice, as in the
-    chef's mean price). Sales are first counted per (restaurant, dish), so the
-    join to ``works`` sees one row per dish sold at each restaurant."""
+    chef's mean price). Sales are first counted per (restaurant, dish). Chefs of one
+    restaurant take its number of dishes; for the others, each different set of
+    restaurants is looked at once, however many chefs share it."""
     dishes = (
         serves.groupBy("restID", "foodID").agg(F.count(F.lit(1)).alias("n"))
         .join(foods.select("foodID"), "foodID")
         .join(restaurants.select("restID"), "restID")
     )
-    return (
+    menus = dishes.groupBy("restID").agg(F.count_distinct("foodID").alias("menu"), F.sum("n").alias("n"))
+    reach = (
         works.select("chefID", "restID")
-        .join(dishes, "restID")
+        .join(menus, "restID")
         .groupBy("chefID")
-        .agg(F.count_distinct("restID").alias("n_restaurants"), F.count_distinct("foodID").alias("n_dishes"),
+        .agg(F.array_sort(F.collect_set("restID")).alias("rests"), F.max("menu").alias("menu"),
              F.sum("n").alias("n_sales"))
+    )
+    shared = (
+        reach.where(F.size("rests") > 1).select("rests").distinct()
+        .select("rests", F.explode("rests").alias("restID"))
+        .join(dishes.select("restID", "foodID"), "restID")
+        .groupBy("rests")
+        .agg(F.count_distinct("foodID").alias("together"))
+    )
+    return (
+        reach.join(shared, "rests", "left")
         .join(chefs.select("chefID", F.col("name").alias("chef_name")), "chefID")
-        .select("chefID", "chef_name", "n_restaurants", "n_dishes", "n_sales")
+        .select("chefID", "chef_name", F.size("rests").cast("bigint").alias("n_restaurants"),
+                F.coalesce("together", "menu").alias("n_dishes"), "n_sales")
     )
 
 

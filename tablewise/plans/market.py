@@ -141,7 +141,7 @@ def purchase_weights(contain, shop_orders, place, buyers, pids: DataFrame | None
     before anything is shuffled; a question about a few products then moves
     only their lines, and adaptive execution broadcasts the small id set."""
     if pids is not None:
-        contain = contain.join(pids.select("pid").distinct(), "pid", "left_semi")
+        contain = contain.join(pids.select("pid"), "pid", "left_semi")
     w = line_weights(contain, shop_orders, place, "cid")
     return w.join(buyer_ids(buyers), "cid").select(
         "pid", "cid", (F.col("n") * F.col("b")).alias("n")

@@ -30,6 +30,18 @@ def test_matches_reference_sql(spark, request, which, job, sql, cols):
     assert_same(job(spark, root), duck(root), sql, cols)
 
 
+@pytest.mark.parametrize("job,column", [
+    (dining.dining_avg_price, "avg_price"),
+    (dining.dining_max_price, "max_price"),
+    (dining.dining_type_count, "types_served"),
+    (dining.dining_distinct_type_count, "types_served"),
+    (dining.dining_chef_avg_price, "avg_price"),
+])
+def test_highest_comes_first(spark, sf_mid, job, column):
+    values = [row[column] for row in job(spark, sf_mid).collect() if row[column] is not None]
+    assert len(set(values)) > 1 and values == sorted(values, reverse=True)
+
+
 def test_load_typed_matches_reference(spark, sf_mid, tmp_out):
     out = dining.dining_load_typed(spark, sf_mid, out_dir=tmp_out)
     n = assert_same(out, duck(sf_mid), dining.LOAD_TYPED_SQL,

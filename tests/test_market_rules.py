@@ -44,6 +44,16 @@ def test_revenue_stream_rewrites_a_half_written_table(spark, sf_small, tmp_out):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_answers_are_sorted_by_names(spark, sf_mid):
+    for job, columns in (
+        (market.market_annual_value, ("merchant", "sales_year")),
+        (market.market_spend_extremes, ("merchant", "customer")),
+    ):
+        keys = [tuple(row[c] for c in columns) for row in job(spark, sf_mid).collect()]
+        keys = [key for key in keys if None not in key]
+        assert len(keys) > 1 and keys == sorted(keys)
+
+
 def test_sales_fact_without_placements_is_empty(spark, sf_small, tmp_out):
     for name in ("merchants", "sell", "contain", "shop_orders", "place"):
         table = spark.read.parquet(f"{sf_small}/{name}.parquet")
