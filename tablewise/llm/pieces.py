@@ -198,7 +198,9 @@ class PieceCodec:
         starts, ids = self._matches(data, np.repeat(ends, lengths) - np.arange(len(data)))
         stops = starts + self.lengths[ids]
         prefix = stops - begin[starts]
-        order = np.argsort(prefix.astype(np.uint16), kind="stable")
+        # 16 bits sort faster, but only hold the prefixes of words that aren't very long.
+        narrow = lengths.max(initial=0) < 1 << 16
+        order = np.argsort(prefix.astype(np.uint16) if narrow else prefix, kind="stable")
         starts, ids, stops = starts[order], ids[order], stops[order]
         first = starts == begin[starts]
         last = np.full(len(data), -1, np.int32)

@@ -91,6 +91,14 @@ def test_pieces_equal_the_library():
     assert own.decode_column(ids).to_pylist() == [*map(library.decode, library.encode(texts)), ""]
 
 
+def test_pieces_of_a_very_long_word_equal_the_library():
+    model = pieces.read_model(pieces.model_path())
+    pick = random.Random(6)
+    word = "".join(pick.choice("abcdefghijklmnopqrstuvwxyzABCDEF0123456789+/") for _ in range(70_000))
+    expected = sentencepiece.SentencePieceProcessor(model_proto=model).encode(f"before {word} after")
+    assert pieces.PieceCodec(model).encode_column(pa.array([f"before {word} after"])).to_pylist() == [expected]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 1000, 4097])
 def test_training_order_is_one_to_one(size):
     order = shards.permute(np.arange(size), size, key=3)
