@@ -19,6 +19,10 @@ from tablewise.llm.secrets import train as train_secrets
 from tablewise.workspace import new_run_dir
 
 
+#: Documents that share this percentage of their shingles count as copies of each other.
+COPY_LIMIT = 80
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model doesn't reject."""
     model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -27,7 +31,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    found = group_near_duplicates(docs)
+    found = group_near_duplicates(docs, limit=COPY_LIMIT)
     return only_once(without(docs, found.where(~F.col("kept"))), found.where("kept"))
 
 

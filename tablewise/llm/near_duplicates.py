@@ -1,7 +1,7 @@
 """Near-duplicate documents, by SuperMinHash signatures and exact verification.
 
-Texts are sets of five-word shingles, and two are linked if they share at least 85 % of the
-shingles that either has. A group is all that links lead to.
+Texts are sets of five-word shingles, and two are linked if they share at least a set percentage
+(the limit, by default 85) of the shingles that either has. A group is all that links lead to.
 
 1. Documents with equal sets form a class, and only one text per class goes on.
 2. In SuperMinHash every shingle has its own permutation of the signature's slots and offers each
@@ -12,13 +12,15 @@ shingles that either has. A group is all that links lead to.
 4. A large cluster is split into blocks that all meet one common block. Only members that this
    leaves outside the cluster's largest group are then compared with all other blocks.
 
-A pair right at the limit is no candidate with a probability of about 5 in 100,000, more similar
-ones with far less. Texts without words have an empty set and no links. A document without an id
-has the group of its text, and is never the one that is kept if another document has an id.
+The number of bands follows from the limit: a pair right at it is no candidate with a probability
+of about 5 in 100,000, more similar ones with far less. Texts without words have an empty set and
+no links. A document without an id has the group of its text, and is never the one that is kept if
+another document has an id.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,15 +33,27 @@ from tablewise.llm.rows import row_key
 from tablewise.llm.words import in_slices, mix, text_blocks
 from tablewise.workspace import new_run_dir
 
-BANDS, BAND_SLOTS = 21, 6
-SLOTS = BANDS * BAND_SLOTS
-#: Linked if 100 * shared shingles >= LIMIT * all different shingles.
+#: Linked if 100 * shared shingles >= limit * all different shingles.
 LIMIT = 85
+#: Slots in a band at most, and in a signature, where places take 8 bits.
+BAND_SLOTS, MAX_SLOTS = 6, 255
+#: How likely a pair right at the limit may share no band.
+MISSED = 5e-5
 #: Shingles compared within one task; clusters with more are split.
 BLOCK_SHINGLES = 2_000_000
 _VALUE_BITS = 24
 
 
+def band_shape(limit: int) -> tuple[int, int]:
+    """Number of bands and slots in each for a limit in percent."""
+    for slots in range(BAND_SLOTS, 0, -1):
+        share = (limit / 100) ** slots
+        bands = 1 if share >= 1 else math.ceil(math.log(MISSED) / math.log1p(-share))
+        if bands * slots <= MAX_SLOTS:
+            return bands, slots
+    raise ValueError(f"no signature is long enough for a limit of {limit} %")
+
+
 def distinct_shingles(block) -> tuple[np.ndarray, np.ndarray]:
     """Each text's different shingles, sorted, and where each text's begin (n + 1 offsets)."""
     shingles, offsets = block.shingles()
@@ -47,23 +61,23 @@ def distinct_shingles(block) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *sets]), np.concatenate(([0], np.cumsum([len(x) for x in sets])))
 
 
-def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The SuperMinHash signature of each set, a row of SLOTS values."""
+def signatures(shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """The SuperMinHash signature of each set, a row of `size` values."""
     n = len(offsets) - 1
-    slots = np.full(n * SLOTS, np.iinfo(np.uint32).max, np.uint32)
+    slots = np.full(n * size, np.iinfo(np.uint32).max, np.uint32)
     owner = np.repeat(np.arange(n), np.diff(offsets))
     chosen: list[np.ndarray] = []
-    for step in range(SLOTS):
+    for step in range(size):
         random = mix(shingles + np.uint64(0x9E3779B97F4A7C15 * (step + 1) % 2**64))
-        place = (step + (random >> np.uint64(40)) % np.uint64(SLOTS - step)).astype(np.uint8)
+        place = (step + (random >> np.uint64(40)) % np.uint64(size - step)).astype(np.uint8)
         # Earlier exchanges of the permutation decide which slot is at this place now.
         slot = place.copy()
         for earlier in range(step - 1, -1, -1):
             slot[slot == chosen[earlier]] = earlier
         value = (random & np.uint64((1 << _VALUE_BITS) - 1)).astype(np.uint32) | np.uint32(step << _VALUE_BITS)
-        np.minimum.at(slots, owner * SLOTS + slot, value)
+        np.minimum.at(slots, owner * size + slot, value)
         chosen.append(place)
-        open_sets = slots.reshape(n, SLOTS).max(1) >= (step + 1) << _VALUE_BITS
+        open_sets = slots.reshape(n, size).max(1) >= (step + 1) << _VALUE_BITS
         going_on = open_sets[owner]
         count = np.count_nonzero(going_on)
         if count == 0:
@@ -71,7 +85,7 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         if count < 0.8 * len(owner):
             owner, shingles = owner[going_on], shingles[going_on]
             chosen = [places[going_on] for places in chosen]
-    return slots.reshape(n, SLOTS)
+    return slots.reshape(n, size)
 
 
 def class_keys(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
@@ -83,24 +97,26 @@ def class_keys(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in np.stack(keys, 1)]
 
 
-def shingle_sets(text: Column | str) -> Column:
+def shingle_sets(text: Column | str, limit: int = LIMIT) -> Column:
     """Of each text: number of shingles, the key of its set, and its bands (none if it's empty)."""
+    n_bands, band_slots = band_shape(limit)
 
     @F.arrow_udf("struct<n_shingles:long,class:binary,bands:array<long>>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
-            sizes, keys, bands = [np.zeros(0, np.int64)], [], [np.zeros((0, BANDS), np.int64)]
+            sizes, keys, bands = [np.zeros(0, np.int64)], [], [np.zeros((0, n_bands), np.int64)]
             for _, block in text_blocks(texts):
                 shingles, offsets = distinct_shingles(block)
                 sizes.append(np.diff(offsets))
                 keys += class_keys(shingles, offsets)
-                slots = signatures(shingles, offsets).astype(np.uint64).reshape(-1, BANDS, BAND_SLOTS)
-                band = np.tile(np.arange(BANDS, dtype=np.uint64), (len(slots), 1))
-                for i in range(BAND_SLOTS):
+                slots = signatures(shingles, offsets, n_bands * band_slots).astype(np.uint64)
+                slots = slots.reshape(-1, n_bands, band_slots)
+                band = np.tile(np.arange(n_bands, dtype=np.uint64), (len(slots), 1))
+                for i in range(band_slots):
                     band = mix(band * np.uint64(0x9FB21C651E98DF25) + slots[:, :, i])
                 bands.append(band.view(np.int64))
             size = np.concatenate(sizes)
-            number = np.concatenate(([0], np.cumsum(np.where(size > 0, BANDS, 0)))).astype(np.int32)
+            number = np.concatenate(([0], np.cumsum(np.where(size > 0, n_bands, 0)))).astype(np.int32)
             yield pa.StructArray.from_arrays(
                 [
                     pa.array(size),
@@ -113,7 +129,7 @@ def shingle_sets(text: Column | str) -> Column:
     return describe(text)
 
 
-def linked_groups(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def linked_groups(shingles: np.ndarray, offsets: np.ndarray, limit: int = LIMIT) -> np.ndarray:
     """For each of some sets, the first one of its group by links within them. Exact."""
     n, sizes = len(offsets) - 1, np.diff(offsets)
     _, codes = np.unique(shingles, return_inverse=True)
@@ -126,7 +142,7 @@ def linked_groups(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         present[own] = 1
         shared = np.add.reduceat(present[codes], offsets[:-1])
         present[own] = 0
-        joined = np.unique(group[100 * shared >= LIMIT * (sizes + sizes[i] - shared)])
+        joined = np.unique(group[100 * shared >= limit * (sizes + sizes[i] - shared)])
         done[i] = True
         if len(joined) < 2:
             return 0
@@ -148,14 +164,14 @@ def linked_groups(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return group
 
 
-def _confirm(key: tuple, members: pa.Table) -> pa.Table:
+def _confirm(members: pa.Table, limit: int) -> pa.Table:
     """Confirmed links (a, b) from each member of a block to the first one of its group."""
     sets, sizes = [], []
     for _, block in text_blocks(members.column("text")):
         shingles, offsets = distinct_shingles(block)
         sets.append(shingles)
         sizes.append(np.diff(offsets))
-    group = linked_groups(np.concatenate(sets), np.concatenate(([0], np.cumsum(np.concatenate(sizes)))))
+    group = linked_groups(np.concatenate(sets), np.concatenate(([0], np.cumsum(np.concatenate(sizes)))), limit)
     other = np.flatnonzero(group != np.arange(len(group)))
     names = members.column("class").combine_chunks()
     return pa.table({"a": names.take(pa.array(group[other])), "b": names.take(pa.array(other))})
@@ -168,16 +184,20 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return banded.join(shared, "band").where("class <> a").select("a", F.col("class").alias("b")).distinct()
 
 
-def _verified(clusters: DataFrame, texts: DataFrame, folder: str, block_shingles: int) -> DataFrame:
+def _verified(clusters: DataFrame, texts: DataFrame, folder: str, block_shingles: int, limit: int) -> DataFrame:
     """Confirmed links within clusters (cluster, class, n_shingles)."""
     spark = clusters.sparkSession
+
+    def confirm(members: pa.Table) -> pa.Table:
+        return _confirm(members, limit)
+
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     members = clusters.join(sizes, "cluster").join(texts, "class")
     block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     # Block 0 of a large cluster meets every other block.
     meets = F.when(block == 0, F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("blocks") - 1))).otherwise(F.array(block))
     placed = members.select("cluster", F.explode(meets).alias("block"), "class", "text")
-    placed.groupBy("cluster", "block").applyInArrow(_confirm, "a binary, b binary").write.parquet(f"{folder}/links-0")
+    placed.groupBy("cluster", "block").applyInArrow(confirm, "a binary, b binary").write.parquet(f"{folder}/links-0")
     links = spark.read.parquet(f"{folder}/links-0")
     large = sizes.where("blocks > 1")
     if large.isEmpty():
@@ -196,17 +216,19 @@ def _verified(clusters: DataFrame, texts: DataFrame, folder: str, block_shingles
         "cluster", "class", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), block.alias("block")
     )
     pairs = rare.unionByName(whole).distinct().join(texts, "class")
-    checked = pairs.groupBy("cluster", "part", "block").applyInArrow(_confirm, "a binary, b binary")
+    checked = pairs.groupBy("cluster", "part", "block").applyInArrow(confirm, "a binary, b binary")
     checked.write.parquet(f"{folder}/links-1")
     return links.unionByName(spark.read.parquet(f"{folder}/links-1"))
 
 
-def group_near_duplicates(documents: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def group_near_duplicates(
+    documents: DataFrame, block_shingles: int = BLOCK_SHINGLES, limit: int = LIMIT
+) -> DataFrame:
     """Per document (doc_id, text): n_shingles, component_id (the group's least id), kept, and the
     row's key (`doc`)."""
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
-    described = documents.select("doc_id", row_key().alias("doc"), shingle_sets("text").alias("set"))
+    described = documents.select("doc_id", row_key().alias("doc"), shingle_sets("text", limit).alias("set"))
     described = described.select("doc_id", "doc", "set.*")
     described.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
@@ -220,7 +242,7 @@ def group_near_duplicates(documents: DataFrame, block_shingles: int = BLOCK_SHIN
     # Any text of a class will do, as all have the same shingles.
     texts = documents.select(row_key().alias("doc"), "text").join(clusters.select("class", "doc"), "doc")
     texts = texts.select("class", "text").dropDuplicates(["class"])
-    links = _verified(clusters.select("cluster", "class", "n_shingles"), texts, folder, block_shingles)
+    links = _verified(clusters.select("cluster", "class", "n_shingles"), texts, folder, block_shingles, limit)
     roots = components(links).select(F.col("item").alias("class"), "root")
     named = classes.select("class", "first_id").join(roots, "class", "left")
     named = named.withColumn("root", F.coalesce("root", "class"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from tablewise.llm import chat_format, contamination, language, near_duplicates, pieces, quality_model, quality_rules
 from tablewise.llm import secrets, shards
 from tablewise.llm.grouping import components
@@ -64,6 +65,21 @@ def test_near_duplicates_are_all_found(spark, block_shingles):
     assert {row.doc_id: row.n_shingles for row in found} == {i: len(_shingles(text)) for i, text in enumerate(texts)}
 
 
+def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark):
+    """Of 100 words, changing the last 9 leaves 87 shingles of 105 in all (82.9 %)."""
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join([*words[:91], *(f"n{i}" for i in range(9))])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, _documents(spark, texts), "")
+    assert [r.doc_id for r in kept.collect()] == [0]
+    assert {r.component_id for r in near_duplicates.group_near_duplicates(_documents(spark, texts)).collect()} == {0, 1}
+
+
+@pytest.mark.parametrize("limit", [30, 50, 80, 85, 100])
+def test_bands_suit_the_limit(limit):
+    bands, slots = near_duplicates.band_shape(limit)
+    assert (1 - (limit / 100) ** slots) ** bands <= 5e-5 and bands * slots <= 255
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert near_duplicates.group_near_duplicates(_documents(spark, []).limit(0)).count() == 0
 
