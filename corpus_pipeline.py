@@ -32,7 +32,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     found = group_near_duplicates(docs, limit=COPY_LIMIT)
-    return only_once(without(docs, found.where(~F.col("kept"))), found.where("kept"))
+    return only_once(without(docs, found.where(~F.col("chosen"))), found.where("chosen"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

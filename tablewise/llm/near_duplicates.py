@@ -14,8 +14,10 @@ Texts are sets of five-word shingles, and two are linked if they share at least
 
 The number of bands follows from the limit: a pair right at it is no candidate with a probability
 of about 5 in 100,000, more similar ones with far less. Texts without words have an empty set and
-no links. A document without an id has the group of its text, and is never the one that is kept if
-another document has an id.
+no links. A document without an id has the group of its text.
+
+`kept` compares ids, so it can hold for several rows of a group, if they share an id or have none.
+`chosen` holds for one row key of each group: the least id, or else the least key among equal ids.
 """
 
 from __future__ import annotations
@@ -224,16 +226,19 @@ def _verified(clusters: DataFrame, texts: DataFrame, folder: str, block_shingles
 def group_near_duplicates(
     documents: DataFrame, block_shingles: int = BLOCK_SHINGLES, limit: int = LIMIT
 ) -> DataFrame:
-    """Per document (doc_id, text): n_shingles, component_id (the group's least id), kept, and the
-    row's key (`doc`)."""
+    """Per document (doc_id, text): n_shingles, component_id (the group's least id), kept, the
+    row's key (`doc`), and whether the row is the one to keep of its group (`chosen`)."""
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     described = documents.select("doc_id", row_key().alias("doc"), shingle_sets("text", limit).alias("set"))
     described = described.select("doc_id", "doc", "set.*")
     described.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
+    # Rows without an id come last.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc")
     classes = sets.where("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("first_id"), F.min("doc").alias("doc"), F.min(order).alias("first_row"),
+        F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
@@ -244,17 +249,21 @@ def group_near_duplicates(
     texts = texts.select("class", "text").dropDuplicates(["class"])
     links = _verified(clusters.select("cluster", "class", "n_shingles"), texts, folder, block_shingles, limit)
     roots = components(links).select(F.col("item").alias("class"), "root")
-    named = classes.select("class", "first_id").join(roots, "class", "left")
+    named = classes.select("class", "first_id", "first_row").join(roots, "class", "left")
     named = named.withColumn("root", F.coalesce("root", "class"))
-    least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = sets.select("doc_id", "n_shingles", "class", "doc").join(named.join(least, "root").select("class", "component_id"), "class", "left")
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), "doc").withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+    least = named.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), F.min("first_row")["doc"].alias("first_doc")
     )
+    groups = named.join(least, "root").select("class", "component_id", "first_doc")
+    found = sets.select("doc_id", "n_shingles", "class", "doc").join(groups, "class", "left")
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
+    chosen = (F.col("n_shingles") == 0) | (F.col("doc") == F.col("first_doc"))
+    return found.select(
+        "doc_id", "n_shingles", component.alias("component_id"), "doc", chosen.alias("chosen")
+    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return group_near_duplicates(documents).drop("doc")
+    return group_near_duplicates(documents).drop("doc", "chosen")

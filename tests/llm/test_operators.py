@@ -74,6 +74,15 @@ def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark):
     assert {r.component_id for r in near_duplicates.group_near_duplicates(_documents(spark, texts)).collect()} == {0, 1}
 
 
+def test_pipeline_keeps_one_of_copies_without_ids_or_with_the_same(spark):
+    first, second = [f"w{i}" for i in range(100)], [f"v{i}" for i in range(100)]
+    rows = [(None, " ".join([*first[:99], f"n{i}"])) for i in range(3)]
+    rows += [(5, " ".join([*second[:99], f"n{i}"])) for i in range(3)] + [(None, " ".join(second)), (None, ""), (7, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text[:2]) for r in corpus_pipeline.keep_one_of_each_group(spark, documents, "").collect()]
+    assert sorted(kept, key=str) == [(5, "v0"), (7, ""), (None, ""), (None, "w0")]
+
+
 @pytest.mark.parametrize("limit", [30, 50, 80, 85, 100])
 def test_bands_suit_the_limit(limit):
     bands, slots = near_duplicates.band_shape(limit)
