@@ -4,7 +4,11 @@ Markup is stripped first, which leaves lines: the texts of block elements in pag
 parts that markup declares to be something else (menus, adverts, forms, comments and the like)
 have no weight. The weights, lengths of text outside links, are summed over a sliding window. The
 main text begins where the sums surge and ends where they dive, and every weighted line between is
-kept, however short. Where the page marks its article, the sums surge and dive at its borders.
+kept, however short.
+
+Marked articles refine these borders. An article that the main text reaches is taken whole. If most
+of the text is outside articles, short ones at a border are teasers and are left out; if most is
+inside, short texts beside it are.
 
 A null or empty page, or one with no such text, gives an empty text.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +28,8 @@ from pyspark.sql import functions as F
 #: page without so long a place, as many as its longest one has).
 WINDOW = 3
 SURGE_CHARS = 80
+#: Text across an article's border is left out if the longest part has more than so many times its length.
+BESIDE = 4
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
@@ -71,18 +78,18 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text, weight and whether it is in a marked article, of each line outside other parts."""
-    found: list[tuple[str, int, bool]] = []
+def lines(page: str) -> list[tuple[str, int, int]]:
+    """Text, weight and number of the marked article (0: none), of each line outside other parts."""
+    found: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    plain = at = depth = links = articles = 0
+    plain = at = depth = links = articles = number = 0
     aside = ""
 
     def end_line() -> None:
         nonlocal plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, plain, articles > 0))
+            found.append((text, plain, number if articles else 0))
         parts.clear()
         plain = 0
 
@@ -117,26 +124,50 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
         elif tag not in _INLINE:
             end_line()
             if tag in _ARTICLE:
+                number += not closing and not articles
                 articles = max(0, articles + (-1 if closing else 1))
 
 
 def main_text(page: str | None) -> str:
     """The text between the surge and the dive of a page's line-block distribution."""
     found = lines(page or "")
-    marked = any(in_article for _, _, in_article in found)
-    weights = [SURGE_CHARS * in_article if marked else weight for _, weight, in_article in found]
+    weights = [weight for _, weight, _ in found]
+    if not any(weights):  # an article may be all links
+        weights = [len(text) if article else 0 for text, _, article in found]
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
     surge = min(SURGE_CHARS, max(sums, default=0))
-    kept: list[str] = []
+    blocks: list[list[int]] = []
     inside = False
-    for i, (text, _, _) in enumerate(found):
-        if not inside:
-            inside = sums[i] >= surge and weights[i] > 0
-        elif weights[i] == 0 and (marked or sums[i] < surge):
+    for i, weight in enumerate(weights):
+        if not inside and sums[i] >= surge and weight > 0:
+            inside = True
+            blocks.append([])
+        elif inside and weight == 0 and sums[i] < surge:
             inside = False
         if inside:
-            kept.append(text)
-    return " ".join(kept)
+            blocks[-1].append(i)
+    kept = _refined(blocks, weights, [article for _, _, article in found])
+    return " ".join(text for i, (text, _, _) in enumerate(found) if i in kept)
+
+
+def _refined(blocks: list[list[int]], weights: list[int], articles: list[int]) -> set[int]:
+    """The lines of blocks whose borders are moved to those of marked articles."""
+    parts = [[list(part) for _, part in groupby(block, articles.__getitem__)] for block in blocks]
+    sized = [(sum(weights[i] for i in part), articles[part[0]] > 0) for block in parts for part in block]
+    most, marked = max(sized, default=(0, False))
+
+    def beside(part: list[int]) -> bool:
+        return (articles[part[0]] > 0) != marked and BESIDE * sum(weights[i] for i in part) < most
+
+    kept: set[int] = set()
+    for block in parts:
+        while block and beside(block[0]):
+            block.pop(0)
+        while block and beside(block[-1]):
+            block.pop()
+        kept.update(i for part in block for i in part)
+    whole = {articles[i] for i in kept} - {0}
+    return kept | {i for i, article in enumerate(articles) if article in whole}
 
 
 def extract_main_text(page: Column | str) -> Column:

@@ -228,3 +228,14 @@ def test_main_text():
     assert main_text(page) == f"Title {story.strip()} Yes & no."
     assert main_text(f'<div><a href=x>Menu</a></div><p>{story}</p><p>End.</p><p><a href=y>About</a></p>') == f"{story.strip()} End."
     assert [main_text(page) for page in (None, "", "<p>Short.</p>", "<script>var a='<p>'</script>")] == ["", "", "Short.", ""]
+
+
+def test_main_text_beside_marked_teasers():
+    story = "A long story about many things that goes on for a while. " * 12
+    for teaser in ("Read more.", "A few words on another story, enough to look like text of its own to a reader in a hurry."):
+        cards = f"<article><h3><a href=x>Other</a></h3><p>{teaser}</p></article>" * 3
+        for page in (f"<div><p>{story}</p><p>End.</p></div>{cards}", f"{cards}<div><p>{story}</p><p>End.</p></div>"):
+            assert main_text(page) == f"{story.strip()} End."
+    page = f"<p>About this site.</p><article><p>{story}</p><p><a href=x>Source</a></p><p>End.</p></article><p>Bye.</p>"
+    assert main_text(page) == f"{story.strip()} Source End."
+    assert main_text("<article><a href=x>Only a link</a></article>") == "Only a link"
