@@ -88,12 +88,16 @@ def fit(texts: list[str], languages: list[str], landmarks: int, max_grams: int,
             at = int(random.integers(max(1, len(text) - size)))
             examples.append(text[at : at + size])
             labels.append(label)
-    seen: dict[int, int] = {}
-    for _, data, offsets in split_column(pa.array(texts, pa.string()), 1 << 16):
-        left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-        for n in GRAM_BYTES:
-            for code, count in zip(*np.unique(grams(data, left, n)[1], return_counts=True)):
-                seen[int(code)] = seen.get(int(code), 0) + int(count)
+    # Shares of each language's text, so that one with long texts doesn't take all columns.
+    seen: dict[int, float] = {}
+    for language in range(len(names)):
+        own = [text for text, label in zip(texts, truth) if label == language]
+        total = sum(len(text.encode()) for text in own)
+        for _, data, offsets in split_column(pa.array(own, pa.string()), 1 << 16):
+            left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+            for n in GRAM_BYTES:
+                for code, count in zip(*np.unique(grams(data, left, n)[1], return_counts=True)):
+                    seen[int(code)] = seen.get(int(code), 0) + int(count) / total
     common = sorted(seen, key=lambda code: (-seen[code], code))[:max_grams]
     codes, columns = np.zeros(1 << TABLE_BITS, np.uint64), np.zeros(1 << TABLE_BITS, np.int32)
     for column, code in reversed(list(enumerate(common))):
@@ -117,10 +121,16 @@ def fit(texts: list[str], languages: list[str], landmarks: int, max_grams: int,
 def train(
     documents: DataFrame, per_language: int = 160, landmarks: int = 40, max_grams: int = 6000, max_chars: int = 6000
 ) -> LanguageModel | None:
-    """Learn from at most `per_language` texts of each language, of at most `max_chars` each."""
+    """Learn from at most `per_language` texts of each language, and a piece of `max_chars` of longer ones.
+
+    Texts of under 20 characters are only learned from if their language has no others.
+    """
     labelled = documents.where(~held_out("doc_id") & F.col("lang").isNotNull())
-    usable = labelled.where(F.length("text").between(20, max_chars))
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    labelled = labelled.where(F.col("text").rlike(r"\pL"))
+    enough = F.length("text") >= 20
+    found = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.count_if(enough).alias("enough")).collect()
+    counts = {r["lang"]: r["enough"] or r["n"] for r in found}
+    usable = labelled.where(enough | F.col("lang").isin([r["lang"] for r in found if not r["enough"]]))
     if not counts:
         return None
     # A share of each language by hash first, so that only a bounded number of texts is sorted.
@@ -128,7 +138,10 @@ def train(
     for language, count in counts.items():
         share = F.when(F.col("lang") == language, min(1.0, 2 * per_language / count)).otherwise(share)
     order = F.xxhash64("doc_id", "lang")
-    few = usable.where(F.pmod(order, F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text", order.alias("rank"))
+    # Long texts often begin with a preface or licence, so the piece is from anywhere in them.
+    start = F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.lit(1), F.length("text") - max_chars + 1)).cast("int")
+    piece = F.substring("text", start + 1, F.lit(max_chars)).alias("text")
+    few = usable.where(F.pmod(order, F.lit(1 << 20)) < share * (1 << 20)).select("lang", piece, order.alias("rank"))
     taken: dict[str, list[str]] = {language: [] for language in counts}
     for row in few.orderBy("rank", "text").limit(2 * per_language * len(counts)).collect():
         if len(taken[row["lang"]]) < per_language:

@@ -193,6 +193,19 @@ def test_models_reach_their_held_out_accuracy(spark, sf_mid):
     assert sum(r.lang_pred == truth[r.doc_id] for r in found) >= 0.97 * len(found) > 0
 
 
+def test_languages_of_only_long_or_short_texts_are_learned(spark):
+    short = {"aa": "abcdefgh", "bb": "ijklmnop", "cc": "qrstuvwx"}
+    pick = random.Random(8)
+    rows = []
+    for lang, letters in short.items():
+        for _ in range(12):
+            words = ["".join(pick.choice(letters) for _ in range(5)) for _ in range({"aa": 40, "bb": 2000, "cc": 2}[lang])]
+            rows.append((len(rows), " ".join(words), lang))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(documents, language.train(documents)).collect()
+    assert all(r.lang_pred == r.lang for r in found)
+
+
 def test_models_without_anything_to_learn_from(spark):
     documents = _documents(spark, ODD).selectExpr("*", "cast(null as string) lang")
     assert {(r.lang_pred, r.score) for r in language.identify(documents, language.train(documents)).collect()} == {("und", 0)}
