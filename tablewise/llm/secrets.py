@@ -1,13 +1,16 @@
 """Secrets in texts: fixed patterns, and a small convolutional network for what these miss.
 
 The patterns find assigned values, cloud access keys and long hexadecimal strings. Every other
-long run of token characters is a candidate. A character network, written in numpy, reads the
-candidate and the text around it. It learns from a bounded sample in which the patterns' findings
-are the labelled secrets; their keywords are often blanked, so that the value itself has to tell.
-Its threshold is the highest that still finds a set share of held-out secrets.
-
-A null text counts as an empty one, which has no secrets. With too few labelled findings to
-learn from, only the patterns count.
+run of 8 or more token characters is a candidate. A character network, written in numpy, reads the
+candidate and the text before it. Its labelled secrets are a bounded sample of what the patterns
+find in all texts. As a corpus may only have secrets of one form, it also learns from shorter pieces
+of them and from such pieces in other alphabets. The text before them is often blanked or put
+before ordinary words, so that the value itself has to tell; words in capitals, numbers and dates are
+among these. The threshold is the highest that still
+finds a set share of held-out secrets.
+
+A null text counts as an empty one, which has no secrets. If the patterns find nothing to learn
+from, only they count.
 """
 
 from __future__ import annotations
@@ -43,15 +46,24 @@ PATTERNS = {
 #: Texts without a match of this have none of the patterns above.
 HINT = r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{32}"
 
-CANDIDATE_BYTES = 20
-BEFORE, INSIDE, AFTER = 16, 40, 8
-WIDTH = BEFORE + INSIDE + AFTER
+CANDIDATE_BYTES = 8
+BEFORE, INSIDE = 16, 40
+WIDTH = BEFORE + INSIDE
 FILTERS, REACH, EMBED = 16, 5, 8
+#: Places of the filters before the candidate and inside it.
+PARTS = (slice(0, BEFORE - REACH + 1), slice(BEFORE, WIDTH - REACH + 1))
 
 _TOKEN = np.isin(
     np.arange(256),
     np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", np.uint8),
 )
+#: Alphabets of made-up variants of the labelled secrets.
+_ALPHABETS = [np.frombuffer(letters, np.uint8) for letters in (
+    b"0123456789abcdef",
+    b"abcdefghijklmnopqrstuvwxyz0123456789",
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+)]
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -65,10 +77,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number and byte range of every long run of token characters."""
+    """Text number and byte range of every run of enough token characters.
+
+    What follows an equals sign is a run of its own, so that a value is apart from its name.
+    """
     token = np.concatenate(([False], _TOKEN[data], [False]))
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
+    equals = data == 0x3D
+    cut[1:-1] |= equals[:-1] & ~equals[1:]
     starts = np.flatnonzero(token[1:-1] & (~token[:-2] | cut[:-1]))
     ends = np.flatnonzero(token[1:-1] & (~token[2:] | cut[1:])) + 1
     long = ends - starts >= CANDIDATE_BYTES
@@ -77,17 +94,23 @@ def candidates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def windows(data: np.ndarray, offsets: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """Which candidate each window shows, and its characters (0 outside the text, 128 if not ASCII).
+    """Which candidate each window shows, and its characters (0 outside the text and behind the
+    candidate, 128 if not ASCII).
 
     A long candidate has several windows, so that all of it is read.
     """
     number = np.maximum(1, -(-(ends - starts) // INSIDE))
     which = np.repeat(np.arange(len(starts)), number)
-    first = starts[which] + spread(np.zeros(len(starts), np.int64), number) * INSIDE - BEFORE
-    at = first[:, None] + np.arange(WIDTH)
-    inside = (at >= offsets[text[which]][:, None]) & (at < offsets[text[which] + 1][:, None])
-    chars = data[np.clip(at, 0, max(len(data) - 1, 0))]
-    return which, np.where(inside, np.minimum(chars, 128), 0).astype(np.uint8)
+    # The last window of several ends with the candidate.
+    first = starts[which] + spread(np.zeros(len(starts), np.int64), number) * INSIDE
+    first = np.maximum(starts[which], np.minimum(first, ends[which] - INSIDE))
+    padded = np.concatenate((np.zeros(BEFORE, np.uint8), np.minimum(data, 128), np.zeros(INSIDE, np.uint8)))
+    chars = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[first]
+    place = np.arange(WIDTH, dtype=np.int32) - BEFORE
+    left = np.minimum(first - offsets[text[which]], BEFORE).astype(np.int32)
+    right = np.minimum(ends[which] - first, INSIDE).astype(np.int32)
+    chars[(place < -left[:, None]) | (place >= right[:, None])] = 0
+    return which, chars
 
 
 @dataclass
@@ -100,27 +123,33 @@ class SecretModel:
     threshold: float = 0.5
 
     def forward(self, chars: np.ndarray):
+        """Activity of the filters at each place, its maxima and means before and inside, and the score."""
         w = self.weights
-        embedded = w["embed"][chars]
-        runs = np.lib.stride_tricks.sliding_window_view(embedded, REACH, axis=1)
-        runs = runs.transpose(0, 1, 3, 2).reshape(len(chars), WIDTH - REACH + 1, REACH * EMBED)
-        active = np.maximum(runs @ w["filter"] + w["filter_bias"], 0)
-        pooled = np.concatenate((active.max(1), active.mean(1)), 1)
-        return runs, active, pooled, pooled @ w["out"] + w["out_bias"][0]
+        n = WIDTH - REACH + 1
+        active = np.zeros((len(chars), n, FILTERS), np.float32) + w["filter_bias"].astype(np.float32)
+        for i, part in enumerate(w["filter"].reshape(REACH, EMBED, FILTERS)):
+            active += (w["embed"] @ part).astype(np.float32).take(chars[:, i : i + n], 0)
+        np.maximum(active, 0, out=active)
+        pooled = np.concatenate([f(active[:, part], 1) for part in PARTS for f in (np.max, np.mean)], 1)
+        return active, pooled, pooled @ w["out"] + w["out_bias"][0]
 
     def probability(self, chars: np.ndarray) -> np.ndarray:
-        parts = [self.forward(chars[i : i + 4096])[-1] for i in range(0, len(chars), 4096)]
+        parts = [self.forward(chars[i : i + 512])[-1] for i in range(0, len(chars), 512)]
         raw = np.concatenate(parts) if parts else np.zeros(0)
         return 1 / (1 + np.exp(-np.clip(self.slope * raw + self.shift, -30, 30)))
 
     def gradients(self, chars: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        runs, active, pooled, raw = self.forward(chars)
+        active, pooled, raw = self.forward(chars)
+        runs = np.lib.stride_tricks.sliding_window_view(w["embed"][chars], REACH, axis=1).transpose(0, 1, 3, 2)
         error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels) * weight / weight.sum()
-        to_pooled = error[:, None] * w["out"]
-        to_active = np.repeat(to_pooled[:, None, FILTERS:] / active.shape[1], active.shape[1], 1)
+        to_pooled = (error[:, None] * w["out"]).reshape(len(chars), len(PARTS), 2, FILTERS)
+        to_active = np.zeros(active.shape)
         rows, columns = np.indices((len(chars), FILTERS))
-        to_active[rows, active.argmax(1), columns] += to_pooled[:, :FILTERS]
+        for i, part in enumerate(PARTS):
+            seen = active[:, part]
+            to_active[:, part] = to_pooled[:, i, 1][:, None] / seen.shape[1]
+            to_active[rows, part.start + seen.argmax(1), columns] += to_pooled[:, i, 0]
         to_active *= active > 0
         flat = to_active.reshape(-1, FILTERS)
         to_runs = (to_active @ w["filter"].T).reshape(len(chars), -1, REACH, EMBED)
@@ -136,7 +165,38 @@ class SecretModel:
         }
 
 
-def fit(chars: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: int = 240) -> SecretModel | None:
+def variants(secrets: np.ndarray, number: int, random: np.random.Generator) -> np.ndarray:
+    """Windows with pieces of labelled secrets, half of them in another alphabet."""
+    made = secrets[random.integers(len(secrets), size=number)].copy()
+    for row in made:
+        value = row[BEFORE:][row[BEFORE:] > 0]
+        size = int(random.integers(min(CANDIDATE_BYTES, len(value)), len(value) + 1))
+        at = int(random.integers(len(value) - size + 1))
+        piece = value[at : at + size]
+        if random.random() < 0.5:
+            piece = random.choice(_ALPHABETS[random.integers(len(_ALPHABETS))], size)
+        row[BEFORE:] = 0
+        row[BEFORE : BEFORE + size] = piece
+    return made
+
+
+def ordinary_variants(others: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Ordinary windows in capitals, and as many with plain numbers and dates, which a corpus may lack."""
+    capitals = others[random.random(len(others)) < 0.4].copy()
+    value = capitals[:, BEFORE:]
+    value[(value >= 97) & (value <= 122)] -= 32
+    numbers = capitals.copy()
+    for row in numbers:
+        size = int(random.integers(CANDIDATE_BYTES, 21))
+        digits = random.integers(48, 58, size)
+        if random.random() < 0.5:
+            digits[[4, 7] if random.random() < 0.5 else [2, 5]] = random.choice([45, 47])  # - or /
+        row[BEFORE:] = 0
+        row[BEFORE : BEFORE + size] = digits
+    return np.concatenate((capitals, numbers))
+
+
+def fit(chars: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: int = 600) -> SecretModel | None:
     """Learn from windows and labels (1: secret). A third is held out for the threshold.
 
     None if there are fewer than 12 windows of either label.
@@ -144,20 +204,28 @@ def fit(chars: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: int
     if min(labels.sum(), (1 - labels).sum()) < 12:
         return None
     random = np.random.default_rng(5)
+    made = variants(chars[labels > 0], max(2000, int(labels.sum())), random)
+    other = ordinary_variants(chars[labels == 0], random)
+    labels = np.concatenate((labels, np.ones(len(made), int), np.zeros(len(other), int)))
+    chars = np.concatenate((chars, made, other))
     order = random.permutation(len(labels))
+    order = order[np.argsort(labels[order], kind="stable")]
     chars, labels = chars[order], labels[order].astype(float)
-    held = np.arange(len(labels)) % 3 == 0
+    held = np.arange(len(labels)) % 3 == 1  # of both labels, and never the only ordinary window
     shapes = {"embed": (129, EMBED), "filter": (REACH * EMBED, FILTERS), "filter_bias": (FILTERS,),
-              "out": (2 * FILTERS,), "out_bias": (1,)}
+              "out": (2 * len(PARTS) * FILTERS,), "out_bias": (1,)}
     model = SecretModel({name: random.normal(0, 0.25, shape) for name, shape in shapes.items()})
     square = {name: np.zeros(shape) for name, shape in shapes.items()}
     mean = {name: np.zeros(shape) for name, shape in shapes.items()}
     training, share = np.flatnonzero(~held), labels[~held].mean()
+    secret = training[labels[training] > 0]
     for step in range(1, steps + 1):
         batch = random.choice(training, 192)
         seen = chars[batch].copy()
         blank = random.random(len(batch)) < 0.5
         seen[np.ix_(blank, np.r_[:BEFORE])] = 32
+        behind = ~blank & (labels[batch] == 0) & (random.random(len(batch)) < 0.5)
+        seen[behind, :BEFORE] = chars[random.choice(secret, behind.sum()), :BEFORE]
         weight = np.where(labels[batch] > 0, 0.5 / share, 0.5 / (1 - share))
         for name, gradient in model.gradients(seen, labels[batch], weight).items():
             mean[name] = 0.9 * mean[name] + 0.1 * gradient
@@ -172,7 +240,6 @@ def fit(chars: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: int
         model.slope -= 0.05 * float((error * raw).mean())
         model.shift -= 0.5 * float(error.mean())
     likely = model.probability(seen)
-    # Never below even odds: a network that can't tell secrets apart must not flag everything.
     model.threshold = max(0.5, float(np.quantile(likely[truth > 0], 1 - recall)))
     return model
 
@@ -193,26 +260,40 @@ def scan(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[tu
         yield data, offsets, found, candidates(data, offsets)
 
 
-def train(documents: DataFrame, size: int = 20_000, max_windows: int = 6000) -> SecretModel | None:
-    """Learn from the candidates of about `size` documents, `max_windows` at most of each label."""
+def labelled_windows(text: str) -> Iterator[bytes]:
+    """A window for the value of each of the patterns' findings."""
+    for pattern, group, least in PATTERNS.values():
+        for match in pattern.finditer(text):
+            if len(match[group]) >= least:
+                start = match.start(group)
+                before = text[max(0, start - BEFORE) : start].encode()[-BEFORE:].rjust(BEFORE, b"\0")
+                shown = before + match[group][:INSIDE].encode().ljust(INSIDE, b"\0")
+                yield bytes(min(char, 128) for char in shown)
+
+
+def train(documents: DataFrame, size: int = 5000, max_windows: int = 6000) -> SecretModel | None:
+    """Learn from the patterns' findings and from ordinary candidates in about
+    `size` documents, `max_windows` at most of each."""
+
+    def secret_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("text"):
+                yield pa.RecordBatch.from_arrays([pa.array(labelled_windows(text.as_py()), pa.binary())], ["chars"])
 
-    def sample_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def other_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, offsets, found, (text, starts, ends) in scan(batch.column("text")):
-                which, chars = windows(data, offsets, text, starts, ends)
                 position = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))
                 begin, end = (position[x] - position[offsets[text]] for x in (starts, ends))
-                secret = [_overlapping(found[t], a, b) for t, a, b in zip(text, begin, end)]
-                labels = np.array(secret, bool)[which]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes() for x in chars], pa.binary()), pa.array(labels)], ["chars", "secret"]
-                )
+                other = np.array([not _overlapping(found[t], a, b) for t, a, b in zip(text, begin, end)], bool)
+                _, chars = windows(data, offsets, text[other], starts[other], ends[other])
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in chars], pa.binary())], ["chars"])
 
     few = hashed_share(documents, "doc_id", size).select("text")
-    found = few.mapInArrow(sample_windows, "chars binary, secret boolean").distinct()
+    hinted = few.where(F.col("text").rlike(HINT))
     taken = []
-    for label in (False, True):
-        rows = found.where(F.col("secret") == label).orderBy(F.xxhash64("chars"), "chars").limit(max_windows)
+    for label, found in enumerate((few.mapInArrow(other_windows, "chars binary"), hinted.mapInArrow(secret_windows, "chars binary"))):
+        rows = found.distinct().orderBy(F.xxhash64("chars"), "chars").limit(max_windows)
         taken += [(row["chars"], label) for row in rows.collect()]
     if not taken:
         return None

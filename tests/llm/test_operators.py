@@ -222,6 +222,13 @@ def test_secret_patterns_and_masks(spark):
     assert [row.masked for row in rows] == ['é [SECRET]" x', "token: short", "[SECRET] [SECRET]", None]
 
 
+def test_short_runs_are_candidates():
+    """Made-up values behind names that the patterns don't know."""
+    data = np.frombuffer(b"pwd: x7Kq92Lm auth=Zk82mPq0 short", np.uint8)
+    _, starts, ends = secrets.candidates(data, np.array([0, len(data)]))
+    assert [bytes(data[a:b]) for a, b in zip(starts, ends)] == [b"x7Kq92Lm", b"Zk82mPq0"]
+
+
 def test_chats_are_read_back(spark):
     """Made-up turns, some with the template's own marks in their text."""
     marks = r"</s>[INST] <s>user<r><\s> <t> [\\/INST]"
