@@ -199,9 +199,9 @@ def ordinary_variants(others: np.ndarray, random: np.random.Generator) -> np.nda
 def fit(chars: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: int = 600) -> SecretModel | None:
     """Learn from windows and labels (1: secret). A third is held out for the threshold.
 
-    None if there are fewer than 12 windows of either label.
+    None if there are no windows of either label.
     """
-    if min(labels.sum(), (1 - labels).sum()) < 12:
+    if labels.all() or not labels.any():
         return None
     random = np.random.default_rng(5)
     made = variants(chars[labels > 0], max(2000, int(labels.sum())), random)
@@ -272,7 +272,7 @@ def labelled_windows(text: str) -> Iterator[bytes]:
 
 
 def train(documents: DataFrame, size: int = 5000, max_windows: int = 6000) -> SecretModel | None:
-    """Learn from the patterns' findings and from ordinary candidates in about
+    """Learn from the patterns' findings in all documents and from ordinary candidates of about
     `size` documents, `max_windows` at most of each."""
 
     def secret_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,8 +289,8 @@ def train(documents: DataFrame, size: int = 5000, max_windows: int = 6000) -> Se
                 _, chars = windows(data, offsets, text[other], starts[other], ends[other])
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in chars], pa.binary())], ["chars"])
 
+    hinted = documents.select("text").where(F.col("text").rlike(HINT))
     few = hashed_share(documents, "doc_id", size).select("text")
-    hinted = few.where(F.col("text").rlike(HINT))
     taken = []
     for label, found in enumerate((few.mapInArrow(other_windows, "chars binary"), hinted.mapInArrow(secret_windows, "chars binary"))):
         rows = found.distinct().orderBy(F.xxhash64("chars"), "chars").limit(max_windows)

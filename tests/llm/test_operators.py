@@ -229,6 +229,22 @@ def test_short_runs_are_candidates():
     assert [bytes(data[a:b]) for a, b in zip(starts, ends)] == [b"x7Kq92Lm", b"Zk82mPq0"]
 
 
+def test_short_and_rare_secrets_are_learned(spark):
+    """All secrets here are made up. Three of 12,000 texts have one that the patterns find."""
+    pick = random.Random(12)
+    parts = "an ter ing lo mi sta pas phra se ver que ous che ble wor dy fu jo kin gha xi zo pre ssi".split()
+    words = ["".join(pick.choice(parts) for _ in range(pick.randint(1, 5))) for _ in range(900)]
+    texts = [" ".join(pick.choice(words) for _ in range(12)) for _ in range(12_000)]
+    for i in (5000, 7000, 9000):
+        texts[i] += f' token = "{hashlib.sha1(str(i).encode()).hexdigest()}"'
+    model = secrets.train(_documents(spark, texts))
+    hidden = ["pwd: x7Kq92Lm4 end", "auth=Zk82mPq0aa77 end", "passphrase 9f3ac17b20 end", "7QX2K9ZP41"]
+    found = _documents(spark, [*hidden, *texts[:2000]]).select("doc_id", secrets.secret_spans("text", model).alias("spans"))
+    spans = {r.doc_id: [tuple(span) for span in r.spans] for r in found.collect()}
+    assert [spans[i] for i in range(4)] == [[(5, 3, 14)], [(5, 3, 17)], [(11, 3, 21)], [(0, 3, 10)]]
+    assert sum(map(len, spans.values())) < 4 + 20
+
+
 def test_chats_are_read_back(spark):
     """Made-up turns, some with the template's own marks in their text."""
     marks = r"</s>[INST] <s>user<r><\s> <t> [\\/INST]"
