@@ -240,7 +240,7 @@ def fit(chars: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: int
         model.slope -= 0.05 * float((error * raw).mean())
         model.shift -= 0.5 * float(error.mean())
     likely = model.probability(seen)
-    model.threshold = max(0.5, float(np.quantile(likely[truth > 0], 1 - recall)))
+    model.threshold = float(np.quantile(likely[truth > 0], 1 - recall))
     return model
 
 

@@ -245,6 +245,17 @@ def test_short_and_rare_secrets_are_learned(spark):
     assert sum(map(len, spans.values())) < 4 + 20
 
 
+def test_threshold_keeps_the_recall():
+    """Windows that no network can tell apart: the threshold still lets 98 % of the secrets through."""
+    draw = np.random.default_rng(3)
+    chars = draw.integers(97, 123, (900, secrets.WIDTH)).astype(np.uint8)
+    labels = (np.arange(900) % 30 == 0).astype(int)
+    model = secrets.fit(chars, labels, steps=60)
+    fresh = secrets.variants(chars[labels > 0], 1000, draw)
+    fresh[:, : secrets.BEFORE] = 32
+    assert (model.probability(fresh) >= model.threshold).mean() >= 0.95
+
+
 def test_chats_are_read_back(spark):
     """Made-up turns, some with the template's own marks in their text."""
     marks = r"</s>[INST] <s>user<r><\s> <t> [\\/INST]"
