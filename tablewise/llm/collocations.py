@@ -200,6 +200,20 @@ def _score(n: str, left: Column, right: Column) -> Column:
     return F.call_function("div", wide[0] * wide[0] * F.lit(SCALE).cast("decimal(7,0)"), wide[1] * wide[2])
 
 
+def best_of_each(scored: DataFrame, first: int) -> DataFrame:
+    """The `first` rows of each language by score, count and phrase, with their rank.
+
+    Rows are counted by rough levels of this order, so that only those near the top are ranked.
+    """
+    certain = F.when(F.col("score") == SCALE, F.length(F.bin("a"))).otherwise(0)
+    leveled = scored.withColumn("level", F.floor(F.col("score") / (SCALE // 100)) * 64 + certain)
+    above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level"))) - F.col("count")
+    needed = leveled.groupBy("lang", "level").count().withColumn("above", above).where(F.col("above") < first)
+    near = leveled.join(needed.select("lang", "level"), ["lang", "level"], "left_semi")
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
+
+
 def collocations(
     documents: DataFrame, min_count: int = MIN_COUNT, covered: int = COVERED, first: int = FIRST
 ) -> DataFrame:
@@ -239,14 +253,10 @@ def collocations(
     two = F.when(F.col("left_pair").isNotNull(), cut(2, F.col("left_pair"), F.col("right_word")))
     scored = found.select("lang", F.concat_ws(" ", "words").alias("phrase"), "a", F.least(one, two).alias("cut"))
     scored = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    best = [F.desc("score"), F.desc("a"), "phrase"]
-    # The best of each partition first, so that no task gets a whole language.
-    local = Window.partitionBy("lang", "part").orderBy(*best)
-    scored = scored.withColumn("part", F.spark_partition_id()).withColumn("rank", F.row_number().over(local))
-    ranked = scored.where(F.col("rank") <= first).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)))
+    scored.write.parquet(f"{folder}/scored")
+    ranked = best_of_each(documents.sparkSession.read.parquet(f"{folder}/scored"), first)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    kept = ranked.where(F.col("rank") <= first).join(sizes, "lang")
-    return kept.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, root: str) -> DataFrame:

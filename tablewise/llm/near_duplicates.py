@@ -3,14 +3,10 @@
 Texts are sets of five-word shingles, and two are linked if they share at least a set percentage
 (the limit, by default 85) of the shingles that either has. A group is all that links lead to.
 
-1. Documents with equal sets form a class, and only one text per class goes on.
-2. In SuperMinHash every shingle has its own permutation of the signature's slots and offers each
-   slot a value that grows along the permutation. Slots keep their least value, and shingles stop
-   as soon as they can't lower any. Classes that agree on a band of slots are candidates.
-3. Candidates that hang together form a cluster. In each cluster the links are checked on the full
-   sets, without listing pairs: a text is only compared with those it isn't connected to yet.
-4. A large cluster is split into blocks that all meet one common block. Only members that this
-   leaves outside the cluster's largest group are then compared with all other blocks.
+In SuperMinHash every shingle has its own permutation of the signature's slots and offers each slot
+a value that grows along the permutation. Slots keep their least value, and shingles stop as soon as
+they can't lower any. Texts that agree on a band of slots are candidates, whose links are then
+checked on the full sets (see `overlaps`).
 
 The number of bands follows from the limit: a pair right at it is no candidate with a probability
 of about 5 in 100,000, more similar ones with far less. Texts without words have an empty set and
@@ -30,10 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.grouping import components
-from tablewise.llm.rows import row_key
-from tablewise.llm.words import in_slices, mix, text_blocks
-from tablewise.workspace import new_run_dir
+from tablewise.llm.overlaps import BLOCK_SHINGLES, class_keys, distinct_shingles, group_by_overlap
+from tablewise.llm.words import SHINGLE_WORDS, in_slices, mix, text_blocks
 
 #: Linked if 100 * shared shingles >= limit * all different shingles.
 LIMIT = 85
@@ -41,8 +35,6 @@ LIMIT = 85
 BAND_SLOTS, MAX_SLOTS = 6, 255
 #: How likely a pair right at the limit may share no band.
 MISSED = 5e-5
-#: Shingles compared within one task; clusters with more are split.
-BLOCK_SHINGLES = 2_000_000
 _VALUE_BITS = 24
 
 
@@ -56,13 +48,6 @@ def band_shape(limit: int) -> tuple[int, int]:
     raise ValueError(f"no signature is long enough for a limit of {limit} %")
 
 
-def distinct_shingles(block) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's different shingles, sorted, and where each text's begin (n + 1 offsets)."""
-    shingles, offsets = block.shingles()
-    sets = [np.unique(shingles[a:b]) for a, b in zip(offsets, offsets[1:])]
-    return np.concatenate([np.zeros(0, np.uint64), *sets]), np.concatenate(([0], np.cumsum([len(x) for x in sets])))
-
-
 def signatures(shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """The SuperMinHash signature of each set, a row of `size` values."""
     n = len(offsets) - 1
@@ -90,25 +75,16 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarr
     return slots.reshape(n, size)
 
 
-def class_keys(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    """128 bits that stand for each set."""
-    keys = []
-    for salt in (0x2545F4914F6CDD1D, 0xD1342543DE82EF95):
-        total = np.concatenate(([0], np.cumsum(mix(shingles ^ np.uint64(salt))))).astype(np.uint64)
-        keys.append(total[offsets[1:]] - total[offsets[:-1]])
-    return [row.tobytes() for row in np.stack(keys, 1)]
-
-
 def shingle_sets(text: Column | str, limit: int = LIMIT) -> Column:
     """Of each text: number of shingles, the key of its set, and its bands (none if it's empty)."""
     n_bands, band_slots = band_shape(limit)
 
-    @F.arrow_udf("struct<n_shingles:long,class:binary,bands:array<long>>")
+    @F.arrow_udf("struct<n_shingles:long,class:binary,keys:array<long>>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
             sizes, keys, bands = [np.zeros(0, np.int64)], [], [np.zeros((0, n_bands), np.int64)]
             for _, block in text_blocks(texts):
-                shingles, offsets = distinct_shingles(block)
+                shingles, offsets = distinct_shingles(block, SHINGLE_WORDS)
                 sizes.append(np.diff(offsets))
                 keys += class_keys(shingles, offsets)
                 slots = signatures(shingles, offsets, n_bands * band_slots).astype(np.uint64)
@@ -125,142 +101,19 @@ def shingle_sets(text: Column | str, limit: int = LIMIT) -> Column:
                     pa.array(keys, pa.binary()),
                     pa.ListArray.from_arrays(number, np.concatenate(bands)[size > 0].ravel()),
                 ],
-                ["n_shingles", "class", "bands"],
+                ["n_shingles", "class", "keys"],
             )
 
     return describe(text)
 
 
-def linked_groups(shingles: np.ndarray, offsets: np.ndarray, limit: int = LIMIT) -> np.ndarray:
-    """For each of some sets, the first one of its group by links within them. Exact."""
-    n, sizes = len(offsets) - 1, np.diff(offsets)
-    _, codes = np.unique(shingles, return_inverse=True)
-    group, done = np.arange(n), np.zeros(n, bool)
-    present = np.zeros(codes.max(initial=0) + 1, np.int64)
-
-    def compare(i: int) -> int:
-        """Join the groups of all sets that are linked with set i; how many sets this brings in."""
-        own = codes[offsets[i] : offsets[i + 1]]
-        present[own] = 1
-        shared = np.add.reduceat(present[codes], offsets[:-1])
-        present[own] = 0
-        joined = np.unique(group[100 * shared >= limit * (sizes + sizes[i] - shared)])
-        done[i] = True
-        if len(joined) < 2:
-            return 0
-        members = np.isin(group, joined)
-        before = np.count_nonzero(group == group[i])
-        group[members] = joined[0]
-        return np.count_nonzero(members) - before
-
-    # Grow groups from a few members first: most comparisons inside a group are then needless.
-    idle = i = 0
-    while idle < 20 and not done.all():
-        idle = 0 if compare(i) else idle + 1
-        inside = np.flatnonzero((group == np.bincount(group).argmax()) & ~done)
-        rest = inside if len(inside) else np.flatnonzero(~done)
-        i = int(rest[len(rest) // 2]) if len(rest) else 0
-    # Pairs within the largest group need no test, so all others are compared with everyone.
-    for i in np.flatnonzero((group != np.bincount(group).argmax()) & ~done):
-        compare(int(i))
-    return group
-
-
-def _confirm(members: pa.Table, limit: int) -> pa.Table:
-    """Confirmed links (a, b) from each member of a block to the first one of its group."""
-    sets, sizes = [], []
-    for _, block in text_blocks(members.column("text")):
-        shingles, offsets = distinct_shingles(block)
-        sets.append(shingles)
-        sizes.append(np.diff(offsets))
-    group = linked_groups(np.concatenate(sets), np.concatenate(([0], np.cumsum(np.concatenate(sizes)))), limit)
-    other = np.flatnonzero(group != np.arange(len(group)))
-    names = members.column("class").combine_chunks()
-    return pa.table({"a": names.take(pa.array(group[other])), "b": names.take(pa.array(other))})
-
-
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Links (a, b) from every class to the first class that shares one of its bands."""
-    banded = classes.select("class", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("class").alias("a"), F.count("*").alias("n")).where("n > 1")
-    return banded.join(shared, "band").where("class <> a").select("a", F.col("class").alias("b")).distinct()
-
-
-def _verified(clusters: DataFrame, texts: DataFrame, folder: str, block_shingles: int, limit: int) -> DataFrame:
-    """Confirmed links within clusters (cluster, class, n_shingles)."""
-    spark = clusters.sparkSession
-
-    def confirm(members: pa.Table) -> pa.Table:
-        return _confirm(members, limit)
-
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "cluster").join(texts, "class")
-    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    # Block 0 of a large cluster meets every other block.
-    meets = F.when(block == 0, F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("blocks") - 1))).otherwise(F.array(block))
-    placed = members.select("cluster", F.explode(meets).alias("block"), "class", "text")
-    placed.groupBy("cluster", "block").applyInArrow(confirm, "a binary, b binary").write.parquet(f"{folder}/links-0")
-    links = spark.read.parquet(f"{folder}/links-0")
-    large = sizes.where("blocks > 1")
-    if large.isEmpty():
-        return links
-    roots = components(links).select(F.col("item").alias("class"), "root")
-    grouped = clusters.join(large, "cluster").join(roots, "class", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "class"))
-    counts = grouped.groupBy("cluster", "root").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("cluster").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
-    outside = grouped.join(largest, "cluster").where("root <> largest")
-    parts = outside.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    rare = outside.join(parts, "cluster").select("cluster", "class", part.alias("part"), F.explode(every).alias("block"))
-    whole = grouped.join(parts, "cluster").select(
-        "cluster", "class", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), block.alias("block")
-    )
-    pairs = rare.unionByName(whole).distinct().join(texts, "class")
-    checked = pairs.groupBy("cluster", "part", "block").applyInArrow(confirm, "a binary, b binary")
-    checked.write.parquet(f"{folder}/links-1")
-    return links.unionByName(spark.read.parquet(f"{folder}/links-1"))
-
-
 def group_near_duplicates(
     documents: DataFrame, block_shingles: int = BLOCK_SHINGLES, limit: int = LIMIT
 ) -> DataFrame:
     """Per document (doc_id, text): n_shingles, component_id (the group's least id), kept, the
     row's key (`doc`), and whether the row is the one to keep of its group (`chosen`)."""
-    spark = documents.sparkSession
-    folder = new_run_dir(spark, "near-duplicates")
-    described = documents.select("doc_id", row_key().alias("doc"), shingle_sets("text", limit).alias("set"))
-    described = described.select("doc_id", "doc", "set.*")
-    described.write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    # Rows without an id come last.
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc")
-    classes = sets.where("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), F.min("doc").alias("doc"), F.min(order).alias("first_row"),
-        F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
-    )
-    classes.write.parquet(f"{folder}/classes")
-    classes = spark.read.parquet(f"{folder}/classes")
-    clusters = components(_candidates(classes)).select(F.col("item").alias("class"), F.col("root").alias("cluster"))
-    clusters = clusters.join(classes.select("class", "n_shingles", "doc"), "class")
-    # Any text of a class will do, as all have the same shingles.
-    texts = documents.select(row_key().alias("doc"), "text").join(clusters.select("class", "doc"), "doc")
-    texts = texts.select("class", "text").dropDuplicates(["class"])
-    links = _verified(clusters.select("cluster", "class", "n_shingles"), texts, folder, block_shingles, limit)
-    roots = components(links).select(F.col("item").alias("class"), "root")
-    named = classes.select("class", "first_id", "first_row").join(roots, "class", "left")
-    named = named.withColumn("root", F.coalesce("root", "class"))
-    least = named.groupBy("root").agg(
-        F.min("first_id").alias("component_id"), F.min("first_row")["doc"].alias("first_doc")
-    )
-    groups = named.join(least, "root").select("class", "component_id", "first_doc")
-    found = sets.select("doc_id", "n_shingles", "class", "doc").join(groups, "class", "left")
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    chosen = (F.col("n_shingles") == 0) | (F.col("doc") == F.col("first_doc"))
-    return found.select(
-        "doc_id", "n_shingles", component.alias("component_id"), "doc", chosen.alias("chosen")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    found = group_by_overlap(documents, shingle_sets("text", limit), SHINGLE_WORDS, limit, block_shingles)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
