@@ -16,6 +16,8 @@ text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -124,9 +126,8 @@ def linked_groups(members: np.ndarray, offsets: np.ndarray, limit: int) -> np.nd
     return group
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Links (a, b) from every class to the first class that shares one of its keys."""
-    keyed = classes.select("class", F.explode("keys").alias("key"))
+def _candidates(keyed: DataFrame) -> DataFrame:
+    """Links (a, b) from every class (class, key) to the first class that shares one of its keys."""
     shared = keyed.groupBy("key").agg(F.min("class").alias("a"), F.count("*").alias("n")).where("n > 1")
     return keyed.join(shared, "key").where("class <> a").select("a", F.col("class").alias("b")).distinct()
 
@@ -182,13 +183,15 @@ def _verified(
 
 
 def group_by_overlap(
-    documents: DataFrame, described: Column, words: int, limit: int, block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame, described: Column, words: int, limit: int, block_shingles: int = BLOCK_SHINGLES,
+    keys_of: Callable[[DataFrame, str], DataFrame] = lambda classes, folder: classes.select("class", F.explode("keys").alias("key")),
 ) -> DataFrame:
     """Per document (doc_id, text): n_shingles, component_id (the group's least id), the row's key
     (`doc`), and whether the row is the one to keep of its group (`chosen`).
 
-    `described` gives a text's n_shingles, class and keys. `chosen` holds for one row key of each
-    group: the least id, or else the least key among equal ids.
+    `described` gives a text's n_shingles, class and what `keys_of` needs to find the keys of
+    classes; it may write to a folder. `chosen` holds for one row key of each group: the least id, or
+    else the least key among equal ids.
     """
     spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "overlaps")
     sets = documents.select("doc_id", row_key().alias("doc"), described.alias("set")).select("doc_id", "doc", "set.*")
@@ -198,11 +201,11 @@ def group_by_overlap(
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc")
     classes = sets.where("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.min("doc").alias("doc"), F.min(order).alias("first_row"),
-        F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
+        *[F.first(name).alias(name) for name in sets.columns if name not in ("doc_id", "doc", "class")]
     )
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    clusters = components(_candidates(classes)).select(F.col("item").alias("class"), F.col("root").alias("cluster"))
+    clusters = components(_candidates(keys_of(classes, folder))).select(F.col("item").alias("class"), F.col("root").alias("cluster"))
     clusters = clusters.join(classes.select("class", "n_shingles", "doc"), "class")
     # Any text of a class will do, as all have the same shingles.
     texts = documents.select(row_key().alias("doc"), "text").join(clusters.select("class", "doc"), "doc")
