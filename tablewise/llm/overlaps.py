@@ -209,7 +209,8 @@ def group_by_overlap(
     clusters = clusters.join(classes.select("class", "n_shingles", "doc"), "class")
     # Any text of a class will do, as all have the same shingles.
     texts = documents.select(row_key().alias("doc"), "text").join(clusters.select("class", "doc"), "doc")
-    texts = texts.select("class", "text").dropDuplicates(["class"])
+    texts.dropDuplicates(["doc"]).select("class", "text").write.parquet(f"{folder}/texts")
+    texts = spark.read.schema("class binary, text string").parquet(f"{folder}/texts")
     links = _verified(clusters.select("cluster", "class", "n_shingles"), texts, folder, words, limit, block_shingles)
     roots = components(links).select(F.col("item").alias("class"), "root")
     named = classes.select("class", "first_id", "first_row").join(roots, "class", "left")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.sampling import bounded_sample
+from tablewise.llm.sampling import hashed_share
 from tablewise.llm.words import SHINGLE_WORDS, TextBlock, hash_spans, in_slices, spread, text_blocks
 
 MIN_WORDS = 10
@@ -111,8 +111,11 @@ def _few_letters(block: TextBlock) -> np.ndarray:
 
 
 def _odd_word_length(block: TextBlock) -> np.ndarray:
-    mean = np.diff(block.offsets) / np.maximum(block.n_words(), 1)
-    return (mean < 2) | (mean > 40)
+    """Scripts that do without spaces, such as Chinese and Thai, have no word length to judge."""
+    first_bytes = block.data & 0xC0 != 0x80
+    chars, unspaced = block.sums(first_bytes), block.sums((block.data >= 0xE0) & first_bytes)
+    mean = chars / np.maximum(block.n_words(), 1)
+    return (mean < 2) | (mean > 40) & (2 * unspaced < chars)
 
 
 def _stuttering(block: TextBlock) -> np.ndarray:
@@ -153,8 +156,10 @@ def passes(block: TextBlock, candidates: np.ndarray, rules: Sequence[Rule]) -> n
 
 
 def order_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, size: int = 1000, max_chars: int = 20_000) -> list[Rule]:
-    """The rules by rejections per second, most first, on at most `size` texts of the table."""
-    texts = bounded_sample(documents.where(F.length("text") <= max_chars).select("doc_id", "text"), "doc_id", size)
+    """The rules by rejections per second, most first, on about `size` texts of the table."""
+    short = documents.where(F.length("text") <= max_chars).select("doc_id", "text")
+    # A hashed share, so that no task sends more than its part; the limit holds for repeated ids.
+    texts = hashed_share(short, "doc_id", size).limit(2 * size)
     blocks = [block for _, block in text_blocks(pa.array([row["text"] for row in texts.collect()], pa.string()))]
     value = {}
     for rule in rules:

@@ -244,8 +244,22 @@ def fit(chars: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: int
     return model
 
 
-def _overlapping(found: list[tuple[int, int, int]], start: int, end: int) -> bool:
-    return any(a < end and start < b for a, _, b in found)
+def free_of(found: list[list[tuple[int, int, int]]], text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which ranges of characters, in order of their texts, overlap none of the spans found there."""
+    free = np.ones(len(text), bool)
+    for i in np.unique(text):
+        if found[i]:
+            spans = np.array(found[i])
+            latest = np.concatenate(([0], np.maximum.accumulate(spans[:, 2])))
+            some = slice(*np.searchsorted(text, [i, i + 1]))
+            free[some] = latest[np.searchsorted(spans[:, 0], end[some])] <= start[some]
+    return free
+
+
+def characters(data: np.ndarray, offsets: np.ndarray, text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Places in bytes of a block as characters of their texts."""
+    count = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))
+    return count[places] - count[offsets[text]]
 
 
 def scan(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[tuple[int, int, int]]], tuple]]:
@@ -283,9 +297,7 @@ def train(documents: DataFrame, size: int = 5000, max_windows: int = 6000) -> Se
     def other_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, offsets, found, (text, starts, ends) in scan(batch.column("text")):
-                position = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))
-                begin, end = (position[x] - position[offsets[text]] for x in (starts, ends))
-                other = np.array([not _overlapping(found[t], a, b) for t, a, b in zip(text, begin, end)], bool)
+                other = free_of(found, text, *(characters(data, offsets, text, x) for x in (starts, ends)))
                 _, chars = windows(data, offsets, text[other], starts[other], ends[other])
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in chars], pa.binary())], ["chars"])
 
@@ -317,12 +329,15 @@ def secret_spans(text: Column | str, model: SecretModel | None) -> Column:
                     which, chars = windows(data, offsets, text, starts, ends)
                     likely = np.zeros(len(starts))
                     np.maximum.at(likely, which, model.probability(chars))
-                    for i in np.flatnonzero(likely >= model.threshold):
-                        begin = offsets[text[i]]
-                        start = int((data[begin : starts[i]] & 0xC0 != 0x80).sum())
-                        end = start + int(ends[i] - starts[i])
-                        if not _overlapping(found[text[i]], start, end):
-                            found[text[i]] = sorted([*found[text[i]], (start, len(KINDS) - 1, end)])
+                    secret = likely >= model.threshold
+                    text, starts, ends = text[secret], starts[secret], ends[secret]
+                    starts, ends = (characters(data, offsets, text, x) for x in (starts, ends))
+                    free = free_of(found, text, starts, ends)
+                    changed = np.unique(text[free])
+                    for i, start, end in zip(text[free].tolist(), starts[free].tolist(), ends[free].tolist()):
+                        found[i].append((start, len(KINDS) - 1, end))
+                    for i in changed:
+                        found[i].sort()
                 out += found
             yield pa.array([[dict(zip(("start", "kind", "end"), x)) for x in spans] for spans in out], kind)
 
@@ -331,22 +346,20 @@ def secret_spans(text: Column | str, model: SecretModel | None) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every span replaced by a mark; overlapping spans share one."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    done = F.aggregate(
-        spans,
-        start,
-        lambda got, span: F.when(
-            span["start"] >= got["at"],
-            F.struct(
-                F.concat(
-                    got["text"], F.substring(text, got["at"] + 1, span["start"] - got["at"]), F.lit(mark)
-                ).alias("text"),
-                span["end"].alias("at"),
-            ),
-        ).otherwise(F.struct(got["text"].alias("text"), F.greatest(got["at"], span["end"]).alias("at"))),
-        lambda got: F.concat(got["text"], F.substring(text, got["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
+        masked = []
+        for content, secrets in zip(texts.to_pylist(), found.to_pylist()):
+            parts, at = [], 0
+            for span in secrets or ():
+                if span["start"] >= at:
+                    parts += [content[at : span["start"]], mark]
+                at = max(at, span["end"])
+            masked.append("".join([*parts, content[at:]]) if parts else content)
+        return pa.array(masked, pa.string())
+
+    return mask(text, spans)
 
 
 def _listed(spans: Column) -> Column:

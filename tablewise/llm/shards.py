@@ -104,6 +104,8 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
 
 def write_shards(documents: DataFrame, size: int, key: int, model: bytes, folder: str) -> None:
     """Write documents (place, text) as shards. Shard k is the file of partition k."""
+    if len(codec(model).ids) > 1 << 16:
+        raise ValueError("ids of this model don't fit into 16 bits")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = b""
@@ -146,6 +148,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def documents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec.cache_clear()  # a worker that has encoded texts still holds the encoder's tables
         for batch in batches:
             for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
                 record = np.dtype([("ids", "<u2", RECORD_IDS), ("end", "u1")])
