@@ -65,10 +65,13 @@ def run_market_script(spark: SparkSession, t: dict[str, DataFrame], out_dir: str
     return answer_counts(spark, out_dir, answers)
 
 
-def market_script_run(spark: SparkSession, root: str, out_dir: str | None = None, **parameters) -> DataFrame:
+def market_script_run(spark: SparkSession, root: str, out_dir: str | None = None,
+                      include: str = "Super Drive", exclude: str = "Routers",
+                      merchant=None, category: str = "Networking", factor=0.8,
+                      customer=None) -> DataFrame:
     """The whole market script: rules report, ten answers written, row count per answer.
 
-    Takes the parameters of :func:`run_market_script`: ``include``, ``exclude``,
-    ``merchant``, ``category``, ``factor`` and ``customer``."""
+    The parameters are those of :func:`run_market_script`."""
     out_dir = out_dir or new_run_dir(spark, "market_script_run")
-    return run_market_script(spark, read_tables(spark, root, MARKET_TABLES), out_dir, **parameters)
+    return run_market_script(spark, read_tables(spark, root, MARKET_TABLES), out_dir,
+                             include, exclude, merchant, category, factor, customer)
