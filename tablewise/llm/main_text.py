@@ -6,7 +6,8 @@ have no weight. The weights, lengths of text outside links, are summed over a sl
 main text begins where the sums surge and ends where they dive, and every weighted line between is
 kept, however short.
 
-Marked articles refine these borders. An article that the main text reaches is taken whole. If most
+Headings and paragraphs beside the main text, in the same element, belong to it even if they are short.
+Marked articles refine the borders. An article that the main text reaches is taken whole. If most
 of the text is outside articles, short ones at a border are teasers and are left out; if most is
 inside, short texts beside it are.
 
@@ -17,7 +18,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
 
 import pyarrow as pa
@@ -36,13 +39,31 @@ _TAG = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
     re.DOTALL,
 )
-#: Elements whose content is no markup.
-_RAW = frozenset("script style title textarea noscript template iframe object svg math".split())
+#: Elements whose content is no text of the page.
+_RAW = frozenset("script style title textarea noscript template iframe object svg annotation annotation-xml".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong "
-    "sub sup time tt u var wbr label".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rb rp rt ruby s "
+    "samp small source span strike strong sub sup time tt u var wbr".split()
+    + "math mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+    "munderover semantics".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"p"}
+#: Elements that end an open paragraph, whose own end tag may be left out.
+_END_PARAGRAPH = _HEADINGS | frozenset(
+    "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form header hr main "
+    "menu nav ol p pre search section summary table ul".split()
+)
+#: Other elements with such end tags: which open ones a new one ends, unless one of the last is open inside.
+_ENDS = {
+    **dict.fromkeys(_END_PARAGRAPH, (("p",), ("td", "th", "table", "button"))),
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+    **dict.fromkeys(("tr", "tbody", "thead", "tfoot"), (("tr", "td", "th"), ("table",))),
+    **dict.fromkeys(("option", "optgroup"), (("option",), ("select",))),
+}
 _ARTICLE = frozenset(("article", "main"))
 _ASIDE = frozenset("nav footer aside form menu dialog button select head".split())
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
@@ -78,25 +99,86 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def lines(page: str) -> list[tuple[str, int, int]]:
-    """Text, weight and number of the marked article (0: none), of each line outside other parts."""
-    found: list[tuple[str, int, int]] = []
+class _Open:
+    """The open elements of a page, each with a number of its own."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self.places: dict[str, list[int]] = {}
+        #: Place and number of those that aren't inline.
+        self.blocks: list[tuple[int, int]] = [(-1, 0)]
+        self.last = 0
+
+    def place(self, tags: Iterable[str]) -> int:
+        """Where the innermost open element of these names is, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+
+    def _close(self, place: int) -> None:
+        while len(self.tags) > place:
+            self.places[self.tags.pop()].pop()
+        while self.blocks[-1][0] >= place:
+            self.blocks.pop()
+
+    def start(self, tag: str) -> None:
+        """An element begins, which ends those whose end tags may be left out before it."""
+        ended, inside = _ENDS.get(tag, ((), ()))
+        border = self.place(inside)
+        places = [place for name in ended if (place := self.place((name,))) > border]
+        if places:
+            self._close(min(places))
+
+    def push(self, tag: str) -> None:
+        self.places.setdefault(tag, []).append(len(self.tags))
+        self.tags.append(tag)
+        self.last += 1
+        if tag not in _INLINE:
+            self.blocks.append((len(self.tags) - 1, self.last))
+
+    def end(self, tag: str) -> None:
+        """An end tag. It ends all that is open inside, but an inline one ends no block."""
+        place = self.place((tag,))
+        if place >= 0 and (tag not in _INLINE or place > self.blocks[-1][0]):
+            self._close(place)
+
+
+@dataclass
+class Line:
+    """Text of a block element, its weight, the number of its marked article (0: none), the number of
+    the element around it, and whether it is a heading or paragraph."""
+
+    text: str
+    weight: int
+    article: int
+    container: int
+    prose: bool
+
+
+def lines(page: str) -> list[Line]:
+    """The lines of a page outside of parts that are something else."""
+    found: list[Line] = []
     parts: list[str] = []
-    plain = at = depth = links = articles = number = 0
-    aside = ""
+    open_ = _Open()
+    plain = at = links = number = 0
+    aside = article = None  # how many elements were open before one of these
+    end = page.rfind(">") + 1  # no tag ends behind this
 
     def end_line() -> None:
         nonlocal plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, plain, number if articles else 0))
+            place, own = open_.blocks[-1]
+            prose = place >= 0 and open_.tags[place] in _PROSE
+            container = open_.blocks[-2][1] if prose else own
+            found.append(Line(text, plain, number if article is not None else 0, container, prose))
         parts.clear()
         plain = 0
 
     while True:
-        match = _TAG.search(page, at)
+        match = _TAG.search(page, at, end)
         text = page[at : match.start() if match else len(page)]
-        if text and not aside:
+        if not match and "<!--" in text:
+            text = text[: text.index("<!--")]
+        if text and aside is None:
             parts.append(text)
             plain += 0 if links else len(text.strip())
         if not match:
@@ -105,35 +187,45 @@ def lines(page: str) -> list[tuple[str, int, int]]:
         at = match.end()
         closing, tag, attributes = match.group(1, 2, 3) if match[2] else match.group(4, 5, 6)
         if not tag:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(page)
             continue
         tag = tag.lower()
-        if tag in _RAW and not closing:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
-        elif aside:
-            if tag == aside and not attributes.endswith("/"):
-                depth += -1 if closing else 1
-                if depth == 0:
-                    aside = ""
-        elif tag == "a":
+        if tag in _RAW:
+            if not closing and not (tag == "svg" and attributes.endswith("/")):
+                last = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
+                at = last.end() if last else len(page)
+            continue
+        if tag == "a":
             links = 0 if closing else 1
-        elif not closing and tag not in _EMPTY and _is_aside(tag, attributes, articles > 0):
+            continue
+        if tag not in _INLINE and aside is None:
+            end_line()
+        if closing:
+            open_.end(tag)
+        else:
+            open_.start(tag)
+        if article is not None and len(open_.tags) <= article:
+            article = None
+        if aside is not None and len(open_.tags) <= aside:
+            aside = None
+        if closing or tag in _EMPTY:
+            continue
+        if aside is None and _is_aside(tag, attributes, article is not None):
             if tag not in _INLINE:
                 end_line()
-            aside, depth = tag, 1
-        elif tag not in _INLINE:
-            end_line()
-            if tag in _ARTICLE:
-                number += not closing and not articles
-                articles = max(0, articles + (-1 if closing else 1))
+            aside = len(open_.tags)
+        elif aside is None and article is None and tag in _ARTICLE:
+            article, number = len(open_.tags), number + 1
+        open_.push(tag)
 
 
 def main_text(page: str | None) -> str:
     """The text between the surge and the dive of a page's line-block distribution."""
     found = lines(page or "")
-    weights = [weight for _, weight, _ in found]
+    weights = [line.weight for line in found]
     if not any(weights):  # an article may be all links
-        weights = [len(text) if article else 0 for text, _, article in found]
+        weights = [len(line.text) if line.article else 0 for line in found]
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
     surge = min(SURGE_CHARS, max(sums, default=0))
     blocks: list[list[int]] = []
@@ -146,8 +238,23 @@ def main_text(page: str | None) -> str:
             inside = False
         if inside:
             blocks[-1].append(i)
-    kept = _refined(blocks, weights, [article for _, _, article in found])
-    return " ".join(text for i, (text, _, _) in enumerate(found) if i in kept)
+    kept = _refined(blocks, weights, [line.article for line in found])
+    kept |= _same_container(found, weights, kept)
+    return " ".join(line.text for i, line in enumerate(found) if i in kept)
+
+
+def _same_container(found: list[Line], weights: list[int], kept: set[int]) -> set[int]:
+    """Lines from the first to the last heading or paragraph in the element that holds most of the text."""
+    sizes: Counter[tuple[int, int]] = Counter()
+    for i in kept:
+        if found[i].prose:
+            sizes[found[i].container, found[i].article] += weights[i]
+    if not sizes:
+        return set()
+    most = max(sizes, key=lambda place: (sizes[place], place))
+    inside = [i for i, line in enumerate(found) if (line.container, line.article) == most]
+    prose = [i for i in inside if found[i].prose and weights[i]]
+    return {i for i in inside if prose and prose[0] <= i <= prose[-1]}
 
 
 def _refined(blocks: list[list[int]], weights: list[int], articles: list[int]) -> set[int]:

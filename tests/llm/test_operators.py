@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -277,6 +278,35 @@ def test_main_text():
     assert [main_text(page) for page in (None, "", "<p>Short.</p>", "<script>var a='<p>'</script>")] == ["", "", "Short.", ""]
 
 
+def test_main_text_of_ordinary_markup():
+    """End tags left out, empty elements, formulas, and short text at the borders."""
+    story = ("A long story about many things that goes on for a while. " * 3).strip()
+    for page, text in [
+        (f'<p class="advert">Buy now<p>{story}', story),
+        (f'<ul><li class="menu">Home<li class="menu">About</ul><article><p>{story}</article>', story),
+        (f'<ul><li class="menu">Home<li>About</ul><article><p>{story}</article>', story),
+        (f'<table><tr><td class="sidebar">Links<td><p>{story}</table>', story),
+        (f"<p>{story}<svg/> And on.</p><p>More.</p>", f"{story} And on. More."),
+        (f"<p>{story} With <math><mi>x</mi><mo>=</mo><mn>1</mn></math> in it.", f"{story} With x=1 in it."),
+        (f"<p>{story} foo<img src=x>bar, <acronym>NATO</acronym>s", f"{story} foobar, NATOs"),
+        (f"<div><h1>Title</h1><p>By me</p><ul><li><a href=x>a</a><li><a href=x>b</a><li><a href=x>c</a></ul><p>{story}</div>", f"Title By me {story}"),
+        (f"<div><p>{story}</p><p><a href=x>One</a></p><p><a href=x>Two</a></p><p><a href=x>Three</a></p><p>The end.</p></div>",
+         f"{story} One Two Three The end."),
+        (f'<p>{story} <span class="ad">Buy <span>now</span></span>yes</p>', f"{story} yes"),
+        (f"<p>{story}</p><!-- never closed <p>no</p>", story),
+        (f"<p>{story}</p><!-- never closed", story),
+    ]:
+        assert main_text(page) == text, page
+
+
+def test_main_text_of_broken_markup_takes_linear_time():
+    for part in ("<a ", "<!", "<b><p>", "</div>", "<li><ul>", "<a \"'", "<!--", "<div class=ad>"):
+        began = time.perf_counter()
+        main_text(part * (1_000_000 // len(part)))
+        main_text(part * (1_000_000 // len(part)) + ">")
+        assert time.perf_counter() - began < 10, part
+
+
 def test_main_text_beside_marked_teasers():
     story = "A long story about many things that goes on for a while. " * 12
     for teaser in ("Read more.", "A few words on another story, enough to look like text of its own to a reader in a hurry."):
