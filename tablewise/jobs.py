@@ -7,7 +7,7 @@ write tables put them under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from tablewise.plans import dining, film, market, market_audit, market_script
+from tablewise.plans import baskets, dining, film, market, market_audit, market_script, rentals
 from tablewise.streaming import ingest, totals
 
 JOBS = {
@@ -74,6 +74,13 @@ JOBS = {
     "film_largest_cast": film.film_largest_cast,
     "film_constraint_audit": film.film_constraint_audit,
     "film_script_run": film.film_script_run,
+    # rentals and payments as the film shops send them
+    "film_overdue_rentals": rentals.film_overdue_rentals,
+    "film_payment_reconciliation": rentals.film_payment_reconciliation,
+    "film_double_booked_copies": rentals.film_double_booked_copies,
+    # baskets and cohorts
+    "market_bought_together": baskets.market_bought_together,
+    "market_customer_retention": baskets.market_customer_retention,
     # streams (run to the end of what has arrived, then stop)
     "place_stream_ingest": ingest.place_stream_ingest,
     "serves_stream_ingest": ingest.serves_stream_ingest,

@@ -87,6 +87,14 @@ PAYMENT = _schema(
     ("payment_id", ID), ("customer_id", ID), ("staff_id", ID), ("rental_id", ID), ("amount", MONEY)
 )
 
+# Rentals and payments as the shops send them: dates are text, checked when a job reads them.
+RAW_RENTAL = _schema(
+    ("rental_id", ID), ("inventory_id", ID), ("customer_id", ID), ("staff_id", ID), ("rental_date", TEXT), ("return_date", TEXT)
+)
+RAW_PAYMENT = _schema(
+    ("payment_id", ID), ("customer_id", ID), ("staff_id", ID), ("rental_id", ID), ("amount", MONEY), ("payment_date", TEXT)
+)
+
 # Film tables by name. ``customer`` is the film shop's customer table; it is kept
 # apart from the shared order-processing ``customer`` table of the same name.
 FILM_SCHEMAS: dict[str, StructType] = {
@@ -152,6 +160,10 @@ SCHEMAS: dict[str, StructType] = {
     "shop_orders": SHOP_ORDERS,
     "contain": CONTAIN,
     "place": PLACE,
+    "film": FILM,
+    "inventory": INVENTORY,
+    "rental": RAW_RENTAL,
+    "payment": RAW_PAYMENT,
     "region": REGION,
     "nation": NATION,
     "supplier": SUPPLIER,
@@ -164,6 +176,8 @@ SCHEMAS: dict[str, StructType] = {
 DINING_TABLES = ("restaurants", "foods", "serves", "chefs", "works")
 MARKET_TABLES = ("merchants", "products", "sell", "buyers", "shop_orders", "contain", "place")
 
+RENTAL_TABLES = ("film", "inventory", "rental", "payment")
+
 # Source text formats of the date columns, as Spark datetime patterns.
 ORDER_DATE_FORMAT = "yyyy-MM-dd"
 SALE_DATE_FORMAT = "M/d/yyyy"

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "restaurants", "foods", "serves", "chefs", "works",
     "merchants", "products", "sell", "buyers", "shop_orders", "contain", "place",
+    "film", "inventory", "rental", "payment",
     "region", "nation", "supplier", "customer", "part", "orders", "lineitem",
 )
 
