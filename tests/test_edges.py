@@ -246,6 +246,16 @@ def test_store_duration_as_written_and_rented_days_as_asked(spark):
     assert [(r.store_id, r.n_films) for r in rented] == [(7, 2)]
 
 
+def test_largest_casts_tie_and_skip_unknown_actors(spark):
+    """Films 1 and 2 have two known actors each; film 3 has more rows, but unknown actors."""
+    actor = spark.createDataFrame([(1, "Ann", "Lee"), (2, "Bo", "Kim"), (3, "Cy", "Abe")], "actor_id long, first_name string, last_name string")
+    films = spark.createDataFrame([(i,) for i in (1, 2, 3)], "film_id long")
+    cast = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 2), (1, 3), (8, 3), (9, 3), (1, 7), (2, 7), (3, 7)], "actor_id long, film_id long")
+    got = [tuple(row) for row in film.largest_cast(films, cast, actor).collect()]
+    assert [row[2] for row in got] == ["Abe", "Kim", "Kim", "Lee"]
+    assert sorted(got) == [(1, "Ann", "Lee"), (1, "Bo", "Kim"), (2, "Bo", "Kim"), (2, "Cy", "Abe")]
+
+
 def test_namesake_actors_are_counted_separately(spark):
     s = spark.createDataFrame
     films = s([(1, "A", 0), (2, "B", 0)], "film_id bigint, title string, language_id bigint")
