@@ -11,15 +11,25 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """The name, or one like it that no column of the table has."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def without(documents: DataFrame, gone: DataFrame) -> DataFrame:
     """The documents whose row key isn't in the `doc` column of `gone`, with all their columns."""
-    return documents.join(gone.select(F.col("doc").alias("_doc")).distinct(), row_key() == F.col("_doc"), "left_anti")
+    name = unused_name(documents, "doc_key")
+    return documents.join(gone.select(F.col("doc").alias(name)).distinct(), row_key() == F.col(name), "left_anti")
 
 
 def only_once(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents without further copies of whole rows; `keys` has each row's key as `doc`."""
-    repeated = keys.groupBy("doc").count().where("count > 1").select(F.col("doc").alias("_doc"))
+    name = unused_name(documents, "doc_key")
+    repeated = keys.groupBy("doc").count().where("count > 1").select(F.col("doc").alias(name))
     if repeated.isEmpty():
         return documents
-    copies = documents.join(repeated, row_key() == F.col("_doc"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return documents.join(repeated, row_key() == F.col("_doc"), "left_anti").unionByName(copies)
+    copies = documents.join(repeated, row_key() == F.col(name), "left_semi").dropDuplicates(["doc_id", "text"])
+    return documents.join(repeated, row_key() == F.col(name), "left_anti").unionByName(copies)
