@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the last one kept and returns those that it keeps. `run`
 writes every stage's result to the shared folder as Parquet, so a failure costs one stage.
+
+Documents have doc_id, text, lang and source; further columns stay until the last stage. Null and
+empty texts fall to the quality model, like any other text that it scores low. Of rows repeated as a
+whole, one stays. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from tablewise.llm.contamination import find_contamination
 from tablewise.llm.near_duplicates import group_near_duplicates
 from tablewise.llm.pieces import encode_documents, model_path, read_model
 from tablewise.llm.quality_model import THRESHOLD, quality_score, train
-from tablewise.llm.rows import only_once, without
+from tablewise.llm.rows import only_once, unused_name, without
 from tablewise.llm.secrets import redact, secret_spans
 from tablewise.llm.secrets import train as train_secrets
 from tablewise.workspace import new_run_dir
@@ -43,10 +47,13 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    spans = secret_spans("text", train_secrets(docs))
-    masked = docs.withColumn("_spans", spans).withColumn("text", redact(F.col("text"), F.col("_spans")))
-    changed = F.when(F.size("_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.withColumn("n_chars", F.coalesce(changed, "n_chars")).select(docs.columns)
+    found = unused_name(docs, "spans")
+    masked = docs.withColumn(found, secret_spans("text", train_secrets(docs)))
+    masked = masked.withColumn("text", redact(F.col("text"), F.col(found)))
+    if "n_chars" in docs.columns:
+        changed = F.when(F.size(found) > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
+        masked = masked.withColumn("n_chars", F.coalesce(changed, "n_chars"))
+    return masked.select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
