@@ -367,14 +367,16 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", names[x["kind"]], x["start"], x["end"])))
 
 
+def _number(spans: Column, kind: int) -> Column:
+    # A function of two parameters would get each span's place in the list as its second one.
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: numbers by kind, a digest of the patterns' spans, and all spans."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     found = documents.select("doc_id", secret_spans("text", train(documents)).alias("found"))
     fixed = F.filter("found", lambda x: x["kind"] < len(PATTERNS))
-    numbers = [
-        F.size(F.filter("found", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(PATTERNS)
-    ]
+    numbers = [_number(F.col("found"), i).alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)]
     digest = F.sha2(_listed(fixed).cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *numbers, digest, _listed(F.col("found")).alias("spans"))

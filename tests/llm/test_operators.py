@@ -223,6 +223,16 @@ def test_secret_patterns_and_masks(spark):
     assert [row.masked for row in rows] == ['é [SECRET]" x', "token: short", "[SECRET] [SECRET]", None]
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    """All secrets here are made up. Kinds come in other orders than in the list of kinds, and repeat."""
+    key, digest, value = f"AKIA{'Z' * 14}", "0a" * 16, "token=hunter2hunter2"
+    texts = [f"{key} {key} {digest}", f"{digest} {value} {value} {value}", f"{digest} {key}", None, ""]
+    _documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secrets.document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in rows] == [(0, 2, 1), (3, 0, 1), (0, 1, 1), (0, 0, 0), (0, 0, 0)]
+    assert rows[2].base_sha256 == hashlib.sha256(b"hex:0:32,access:33:51").hexdigest()
+
+
 def test_short_runs_are_candidates():
     """Made-up values behind names that the patterns don't know."""
     data = np.frombuffer(b"pwd: x7Kq92Lm auth=Zk82mPq0 short", np.uint8)
