@@ -143,3 +143,21 @@ def test_hot_product_join_is_split_by_adaptive_execution(spark, sf_mid):
         df = market.sales_fact(t["merchants"], t["sell"], t["contain"], t["shop_orders"], t["place"])
         df.collect()
         assert "SortMergeJoin(skew=true) [pid" in plan_of(df, "simple")
+
+
+@pytest.mark.parametrize("by", ["sales_year", "cid", None])
+def test_order_lines_are_spread_by_their_number(spark, monkeypatch, by):
+    """Ids take few bytes, so the number of tasks has to follow the rows; repeated and NULL ids included."""
+    from collections import Counter
+
+    ids = [i % 97 if i % 13 else None for i in range(3000)]
+    contain = spark.createDataFrame([(i % 500, pid) for i, pid in enumerate(ids)], "oid long, pid long")
+    orders = spark.createDataFrame([(i % 450,) for i in range(600)], "oid long")
+    placed = [(i % 480, i % 31 if i % 7 else None, f"{2000 + i % 3}-01-02") for i in range(900)]
+    place = spark.createDataFrame(placed, "oid long, cid long, order_date string")
+    few = Counter(market.line_weights(contain, orders, place, by).collect())
+    monkeypatch.setattr(market, "ROWS_PER_TASK", 100)
+    spread = market.line_weights(contain, orders, place, by)
+    assert Counter(spread.collect()) == few and few
+    by_order = [line for line in plan_of(spread).splitlines() if "hashpartitioning(oid" in line]
+    assert by_order and all(", 39)" in line and "REPARTITION_BY_NUM" in line for line in by_order)
