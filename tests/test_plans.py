@@ -161,3 +161,18 @@ def test_order_lines_are_spread_by_their_number(spark, monkeypatch, by):
     assert Counter(spread.collect()) == few and few
     by_order = [line for line in plan_of(spread).splitlines() if "hashpartitioning(oid" in line]
     assert by_order and all(", 39)" in line and "REPARTITION_BY_NUM" in line for line in by_order)
+
+
+@pytest.mark.parametrize("listed", [True, False])
+def test_revenue_per_order_is_spread_by_what_the_listings_make_of_it(spark, monkeypatch, listed):
+    contain = spark.createDataFrame([(i % 200, i % 17) for i in range(1000)], "oid long, pid long")
+    orders = spark.createDataFrame([(i,) for i in range(190)], "oid long")
+    merchants = spark.createDataFrame([(i, f"shop {i % 3}") for i in range(4)], "mid long, name string")
+    sell = spark.createDataFrame([(m, p) for m in range(4) for p in range(17)], "mid long, pid long")
+    sell = sell.selectExpr("mid", "pid", "cast(mid + pid as decimal(10,2)) as price").where(str(listed))
+    whole = sorted(totals.order_revenue(merchants, sell, contain, orders).collect())
+    monkeypatch.setattr(market, "ROWS_PER_TASK", 100)
+    spread = totals.order_revenue(merchants, sell, contain, orders)
+    assert sorted(spread.collect()) == whole and bool(whole) == listed
+    # Four listings of each product make 4,000 rows of 1,000 order lines.
+    assert not listed or ", 40)" in plan_of(spread)
