@@ -135,9 +135,10 @@ def chef_reach(chefs: DataFrame, works: DataFrame, restaurants: DataFrame, serve
     """Per chef with at least one joined sale where they work: the number of
     different restaurants and different dishes behind their figures, and the
     joined sale rows (a repeated ``works`` row counts its sales twice, as in the
-    chef's mean price). Sales are first counted per (restaurant, dish). Chefs of one
-    restaurant take its number of dishes; for the others, each different set of
-    restaurants is looked at once, however many chefs share it."""
+    chef's mean price). Sales are first counted per (restaurant, dish). A chef takes
+    the number of dishes of their restaurant with the largest menu, plus the dishes
+    that only their other restaurants have. These are looked up once for each different
+    set of restaurants, so a very large menu is never listed for every set it is in."""
     dishes = (
         serves.groupBy("restID", "foodID").agg(F.count(F.lit(1)).alias("n"))
         .join(foods.select("foodID"), "foodID")
@@ -148,21 +149,25 @@ def chef_reach(chefs: DataFrame, works: DataFrame, restaurants: DataFrame, serve
         works.select("chefID", "restID")
         .join(menus, "restID")
         .groupBy("chefID")
-        .agg(F.array_sort(F.collect_set("restID")).alias("rests"), F.max("menu").alias("menu"),
-             F.sum("n").alias("n_sales"))
+        .agg(F.array_sort(F.collect_set(F.struct("menu", "restID"))).alias("rests"),
+             F.max("menu").alias("menu"), F.sum("n").alias("n_sales"))
     )
-    shared = (
+    known = dishes.select("restID", "foodID")
+    more = (
         reach.where(F.size("rests") > 1).select("rests").distinct()
-        .select("rests", F.explode("rests").alias("restID"))
-        .join(dishes.select("restID", "foodID"), "restID")
+        .select("rests", F.element_at("rests", -1)["restID"].alias("largest"),
+                F.explode(F.slice("rests", F.lit(1), F.size("rests") - 1)).alias("other"))
+        .select("rests", "largest", "other.restID")
+        .join(known, "restID")
+        .join(known.withColumnRenamed("restID", "largest"), ["largest", "foodID"], "left_anti")
         .groupBy("rests")
-        .agg(F.count_distinct("foodID").alias("together"))
+        .agg(F.count_distinct("foodID").alias("more"))
     )
     return (
-        reach.join(shared, "rests", "left")
+        reach.join(more, "rests", "left")
         .join(chefs.select("chefID", F.col("name").alias("chef_name")), "chefID")
         .select("chefID", "chef_name", F.size("rests").cast("bigint").alias("n_restaurants"),
-                F.coalesce("together", "menu").alias("n_dishes"), "n_sales")
+                (F.col("menu") + F.coalesce("more", F.lit(0))).alias("n_dishes"), "n_sales")
     )
 
 

@@ -121,3 +121,20 @@ def test_script_run_writes_each_answer_as_its_own_job_would(spark, sf_small, tmp
         expected = job(spark, sf_small)
         assert written.columns == expected.columns, name
         assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0, name
+
+
+def test_a_large_menu_is_not_listed_for_every_set_of_restaurants(spark):
+    """Dishes that chefs' smaller restaurants add are counted; the largest menu is only looked up."""
+    from tests.test_plans import plan_of
+
+    restaurants = spark.createDataFrame([(i,) for i in range(6)], "restID long")
+    foods = spark.createDataFrame([(i,) for i in range(50)], "foodID long")
+    sold = [(0, f) for f in range(40)] + [(r, f) for r in range(1, 6) for f in range(38, 40 + r)]
+    serves = spark.createDataFrame(sold * 2, "restID long, foodID long")
+    chefs = spark.createDataFrame([(c, f"chef {c}") for c in range(1, 7)], "chefID long, name string")
+    worked = [(c, r) for c in range(1, 6) for r in (0, c)] + [(6, 2), (6, 4), (6, 4), (1, None)]
+    works = spark.createDataFrame(worked, "chefID long, restID long")
+    found = dining.chef_reach(chefs, works, restaurants, serves, foods)
+    assert {r["chefID"]: (r["n_restaurants"], r["n_dishes"], r["n_sales"]) for r in found.collect()} == {
+        **{c: (2, 40 + c, 2 * (42 + c)) for c in range(1, 6)}, 6: (2, 6, 2 * (4 + 6 + 6))}
+    assert "LeftAnti" in plan_of(found)
