@@ -176,3 +176,29 @@ def test_revenue_per_order_is_spread_by_what_the_listings_make_of_it(spark, monk
     assert sorted(spread.collect()) == whole and bool(whole) == listed
     # Four listings of each product make 4,000 rows of 1,000 order lines.
     assert not listed or ", 40)" in plan_of(spread)
+
+
+def test_customer_spend_is_spread_by_the_rows_that_its_join_makes(spark, monkeypatch):
+    """Also a product on most order lines is joined in several tasks; repeated and NULL ids included."""
+    ids = [0 if i % 3 else i % 17 or None for i in range(1000)]
+    contain = spark.createDataFrame([(i % 200, pid) for i, pid in enumerate(ids)], "oid long, pid long")
+    orders = spark.createDataFrame([(i % 190,) for i in range(200)], "oid long")
+    place = spark.createDataFrame([(i % 195, i % 31 if i % 7 else None, "2001-02-03") for i in range(300)],
+                                  "oid long, cid long, order_date string")
+    buyers = spark.createDataFrame([(i, f"buyer {i % 11}") for i in range(30)], "cid long, fullname string")
+    merchants = spark.createDataFrame([(i, f"shop {i % 3}") for i in range(4)], "mid long, name string")
+    products = spark.createDataFrame([(i % 16, f"item {i % 5}") for i in range(18)], "pid long, name string")
+    sell = spark.createDataFrame([(m, p) for m in range(4) for p in range(17)], "mid long, pid long").selectExpr(
+        "mid", "pid", "cast(if(pid = 3, null, mid + pid) as decimal(12,2)) as price", "pid + 1 as quantity_available")
+
+    def found():
+        return (market.merchant_customer_totals(merchants, sell, products, contain, orders, place, buyers),
+                market.product_buyer_counts(products, contain, orders, place, buyers))
+
+    whole = [sorted(map(str, df.collect())) for df in found()]
+    monkeypatch.setattr(market, "ROWS_PER_TASK", 100)
+    spend, counts = found()
+    assert [sorted(map(str, df.collect())) for df in (spend, counts)] == whole and all(whole)
+    # Four listings of each product make 4,000 rows of 1,000 order lines.
+    assert "hashpartitioning(merchant" in plan_of(spend) and ", 40)" in plan_of(spend)
+    assert "hashpartitioning(pid" in plan_of(spend) and "part#" in plan_of(spend)
