@@ -202,3 +202,4 @@ def test_customer_spend_is_spread_by_the_rows_that_its_join_makes(spark, monkeyp
     # Four listings of each product make 4,000 rows of 1,000 order lines.
     assert "hashpartitioning(merchant" in plan_of(spend) and ", 40)" in plan_of(spend)
     assert "hashpartitioning(pid" in plan_of(spend) and "part#" in plan_of(spend)
+    assert any("hashpartitioning(product" in x and ", 10)" in x for x in plan_of(counts).splitlines())
