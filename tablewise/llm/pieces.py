@@ -33,6 +33,8 @@ LONG_WORD_BYTES = 64
 #: Bytes of text that are split into different words at once, and bytes of words encoded side by side.
 BATCH_BYTES = 1 << 18
 STEP_BYTES = 1 << 17
+#: Ids that are turned into text at once.
+STEP_IDS = 1 << 16
 NEVER = 1 << 40
 #: Sizes of the tables of tested pairs and of encoded words, as powers of two.
 PAIR_BITS, WORD_BITS = 21, 19
@@ -307,8 +309,12 @@ class PieceCodec:
         bounds = lists.offsets.to_numpy()
         ids = lists.values.to_numpy()[bounds[0] : bounds[-1]]
         sizes = self.text_sizes[ids]
-        data = self.text_bytes[spread(self.text_starts[ids], sizes)]
-        offsets = np.concatenate(([0], np.cumsum(sizes)))[bounds - bounds[0]]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        offsets, data = ends[bounds - bounds[0]], np.empty(ends[-1], np.uint8)
+        for first in range(0, len(ids), STEP_IDS):
+            step = slice(first, first + STEP_IDS)
+            part = self.text_bytes[spread(self.text_starts[ids[step]], sizes[step])]
+            data[ends[first] : ends[first] + len(part)] = part
         texts = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         )

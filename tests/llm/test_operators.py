@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,21 @@ def test_pieces_of_a_very_long_word_equal_the_library():
     assert pieces.PieceCodec(model).encode_column(pa.array([f"before {word} after"])).to_pylist() == [expected]
 
 
+def test_decoding_takes_little_more_memory_than_the_text():
+    codec = pieces.codec(pieces.read_model(pieces.model_path()))
+    texts = [" ".join(_texts(40, seed)) for seed in range(20)] * 20
+    ids = codec.encode_column(pa.array(texts))
+    tracemalloc.start()
+    try:
+        decoded = codec.decode_column(ids)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert decoded.to_pylist() == texts
+    # Sizes and ends take 16 bytes an id; the rest must not grow with a multiple of the text.
+    assert peak < 24 * len(ids.values) + 2 * decoded.nbytes + 8_000_000
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 1000, 4097])
 def test_training_order_is_one_to_one(size):
     order = shards.permute(np.arange(size), size, key=3)
