@@ -73,21 +73,31 @@ def with_places(documents: DataFrame) -> tuple[DataFrame, int]:
     return placed.withColumn("place", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before"), size
 
 
-def packed_ids(text: Column, model: bytes) -> Column:
-    """Each text's ids and its end id, as 16-bit numbers. They take less room in a shuffle than a list."""
+def slots_and_ids(documents: DataFrame, size: int, key: int, model: bytes) -> DataFrame:
+    """Each document's `slot`, and its ids and end id as 16-bit numbers (`ids`).
 
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = codec(model)
-        for texts in in_slices(batches):
-            lists = encoder.encode_column(texts)
-            ends = lists.offsets.to_numpy()
-            ids = np.insert(lists.values.to_numpy(), ends[1:], END_ID).astype("<u2")
-            offsets = (2 * (ends + np.arange(len(ends)))).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-            yield pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+    These take less room in a shuffle than a list. Both columns come from one function, as Spark
+    would keep a Python worker per task for each of two.
+    """
 
-    return pack(text)
+    @F.arrow_udf("struct<slot:long,ids:binary>")
+    def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        encoder = codec(model)
+        for places, texts in batches:
+            done = 0
+            for part in in_slices([texts]):
+                slots = permute(places.slice(done, len(part)).to_numpy(), size, key)
+                done += len(part)
+                lists = encoder.encode_column(part)
+                ends = lists.offsets.to_numpy()
+                ids = np.insert(lists.values.to_numpy(), ends[1:], END_ID).astype("<u2")
+                offsets = (2 * (ends + np.arange(len(ends)))).astype(np.int32)
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+                packed = pa.Array.from_buffers(pa.binary(), len(part), buffers)
+                yield pa.StructArray.from_arrays([pa.array(slots), packed], ["slot", "ids"])
+
+    packed = documents.select(pack("place", "text").alias("packed"))
+    return packed.select("packed.slot", "packed.ids")
 
 
 @contextmanager
@@ -121,7 +131,7 @@ def write_shards(documents: DataFrame, size: int, key: int, model: bytes, folder
 
     shards = max(1, -(-size // SHARD_DOCUMENTS))
     shard = F.floor(F.col("slot") / SHARD_DOCUMENTS).cast("int")
-    encoded = documents.select(_slot(F.col("place"), size, key).alias("slot"), packed_ids(F.col("text"), model).alias("ids"))
+    encoded = slots_and_ids(documents, size, key, model)
     ordered = encoded.repartitionById(shards, shard).sortWithinPartitions("slot")
     written = ordered.select("ids").mapInArrow(records, "record binary")
     with small_batches(documents.sparkSession):

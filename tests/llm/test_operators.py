@@ -156,6 +156,15 @@ def test_shards_hold_every_document(spark, tmp_path):
     assert sorted(r.slot for r in found) == list(range(len(texts)))
 
 
+def test_slots_and_ids_need_one_python_worker_per_task(spark, capsys):
+    documents = _documents(spark, _texts(20)).withColumnRenamed("doc_id", "place")
+    found = shards.slots_and_ids(documents, 20, 0, pieces.read_model(pieces.model_path()))
+    assert sorted(row.slot for row in found.collect()) == list(range(20))
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_shard_checksums_depend_on_a_documents_ids_alone(monkeypatch):
     monkeypatch.setattr(shards, "STEP_IDS", 8)
     documents = [[5, 7], [7, 5], [], [5, 7], [9] * 20, [5, 7]]
