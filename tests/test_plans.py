@@ -203,3 +203,11 @@ def test_customer_spend_is_spread_by_the_rows_that_its_join_makes(spark, monkeyp
     assert "hashpartitioning(merchant" in plan_of(spend) and ", 40)" in plan_of(spend)
     assert "hashpartitioning(pid" in plan_of(spend) and "part#" in plan_of(spend)
     assert any("hashpartitioning(product" in x and ", 10)" in x for x in plan_of(counts).splitlines())
+
+
+def test_customers_are_named_before_listings_multiply_the_rows(spark, sf_small, monkeypatch):
+    """Each joined row is shuffled once, to its merchant and customer, and never by the customer's id."""
+    monkeypatch.setattr(market, "ROWS_PER_TASK", 1000)
+    plan = plan_of(market.market_merchant_customer_spend(spark, sf_small), "simple")
+    above_listings = plan.split("[pid")[0]
+    assert above_listings.count("hashpartitioning(") == 1 and "hashpartitioning(merchant" in above_listings
