@@ -22,6 +22,8 @@ groups than that, all rows of a group meet its summary in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +91,7 @@ def label_global_extremes(df: DataFrame, value: str, label: str = "extreme",
 
 def keep_group_extremes(df: DataFrame, keys: Sequence[str], value: str, highest: bool = True,
                         lowest: bool = True, nulls: str = SQL_ALL,
-                        label: str | None = None) -> DataFrame:
+                        label: str | None = None, few_groups: bool = False) -> DataFrame:
     """Per group of ``keys``, rows whose ``value`` is ``>= ALL`` and/or ``<= ALL``
     values of their group (a correlated ``ALL`` subquery), ties kept.
 
@@ -97,24 +99,24 @@ def keep_group_extremes(df: DataFrame, keys: Sequence[str], value: str, highest:
     SQL; with ``IGNORE_NULLS`` NULL values are skipped. A row whose key is NULL
     correlates with no row, so under SQL rules it faces an empty subquery and is
     kept. ``label`` adds a column saying ``'highest'``, ``'lowest'`` or ``'both'``.
+    With ``few_groups`` every task gets all summaries, so the rows need no shuffle by group.
     """
     keys = list(keys)
     summary = df.groupBy(*keys).agg(*_summary_cols(value, highest, lowest))
-    # Rename the summary's keys so the join condition is explicit and NULL keys never match.
+    # Rename the summary's keys so the join condition is explicit.
     skeys = [f"__k{i}" for i in range(len(keys))]
     helpers = ["n", "nn", *["hi"] * highest, *["lo"] * lowest]
     summary = summary.select(*[F.col(k).alias(sk) for k, sk in zip(keys, skeys)],
                              *[F.col(c).alias(f"__{c}") for c in helpers])
-    on = [F.col(k) == F.col(sk) for k, sk in zip(keys, skeys)]
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
-    joined = df.join(summary, cond, "left")
-    n = F.coalesce(F.col("__n"), F.lit(0))
-    nn = F.coalesce(F.col("__nn"), F.lit(0))
+    # A plain ``=`` would drop NULL keys from the summary's side alone, and Spark would then
+    # work out ``df`` twice instead of reading its shuffled rows again.
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(sk)) for k, sk in zip(keys, skeys)])
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    joined = df.join(F.broadcast(summary) if few_groups else summary, same, "left")
+    n, nn = (F.when(known, F.col(c)).otherwise(0) for c in ("__n", "__nn"))
     x = F.col(value)
-    hi = _keep(x, n, nn, F.col("__hi"), ">=", nulls) if highest else F.lit(False)
-    lo = _keep(x, n, nn, F.col("__lo"), "<=", nulls) if lowest else F.lit(False)
+    hi = _keep(x, n, nn, F.when(known, F.col("__hi")), ">=", nulls) if highest else F.lit(False)
+    lo = _keep(x, n, nn, F.when(known, F.col("__lo")), "<=", nulls) if lowest else F.lit(False)
     out = joined.where(hi | lo)
     if label:
         out = out.withColumn(

@@ -45,7 +45,7 @@ def run_market_script(spark: SparkSession, t: dict[str, DataFrame], out_dir: str
         "market_cheapest_shipping": lambda: mk.cheapest_shipping(t["shop_orders"]),
         "market_top_product_sellers": lambda: mk.top_product_sellers(
             t["products"], t["contain"], t["shop_orders"], t["sell"], t["merchants"]),
-        "market_spend_extremes": lambda: mk.spend_extremes(spend),
+        "market_spend_extremes": lambda: mk.spend_extremes(spend, mk.few_merchants(t["merchants"])),
     }
     totals_path = f"{out_dir}/shared/merchant_year_totals"
 

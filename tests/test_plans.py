@@ -211,3 +211,28 @@ def test_customers_are_named_before_listings_multiply_the_rows(spark, sf_small,
     plan = plan_of(market.market_merchant_customer_spend(spark, sf_small), "simple")
     above_listings = plan.split("[pid")[0]
     assert above_listings.count("hashpartitioning(") == 1 and "hashpartitioning(merchant" in above_listings
+
+
+@pytest.mark.parametrize("nulls", ["sql_all", "ignore_nulls"])
+def test_group_extremes_work_out_their_rows_once(spark, nulls):
+    """The summaries read the rows that were already shuffled; groups without a key included."""
+    from pyspark.sql import functions as F
+
+    from tablewise.operators.extremes import keep_group_extremes
+
+    rows = spark.range(4000).selectExpr("if(id % 5 = 0, null, id % 5) as g", "id % 700 as who", "id as x")
+    totals = rows.groupBy("g", "who").agg(F.sum("x").alias("x"))
+    some, few = (keep_group_extremes(totals, ["g"], "x", nulls=nulls, few_groups=few) for few in (False, True))
+    assert sorted(map(str, few.collect())) == sorted(map(str, some.collect()))
+    # Rows without a key are compared with nothing: SQL keeps them all.
+    assert few.where("g is null").count() == (140 if nulls == "sql_all" else 0)
+    assert few.where("g is not null").count() == 8
+    few.collect()
+    final = plan_of(few, "simple").split("Initial Plan")[0]
+    assert "ReusedExchange" in final and "SortMergeJoin" not in final
+
+
+def test_spend_extremes_are_not_worked_out_again_to_be_sorted(spark, sf_small):
+    plan = plan_of(market.market_spend_extremes(spark, sf_small), "simple")
+    below_sort = plan.split("rangepartitioning(merchant")[1].split("Join")[0]
+    assert "hashpartitioning(customer" in below_sort
